@@ -180,12 +180,15 @@ def run_stats_by_job(events: DataFrame) -> DataFrame:
     """Per job: runs, succeeded, failed, unfinished, rows_written, mean_seconds."""
     r = runs(events)
     ok = F.col("status") == SUCCESS
-    seconds = F.timestamp_diff("MICROSECOND", F.col("start_time"), F.col("end_time")) / F.lit(1e6)
+    micros = F.timestamp_diff("MICROSECOND", F.col("start_time"), F.col("end_time"))
     return r.groupBy("job").agg(
         F.count(F.lit(1)).alias("runs"),
         F.count_if(ok).alias("succeeded"),
         F.count_if(F.col("status") == FAILED).alias("failed"),
         F.count_if(F.col("end_time").isNull()).alias("unfinished"),
         F.coalesce(F.sum(F.when(ok, F.col("row_count"))), F.lit(0)).cast("bigint").alias("rows_written"),
-        F.avg(F.when(ok, seconds)).alias("mean_seconds"),
+        F.sum(F.when(ok, micros)).alias("_micros"),
+    ).select(
+        "job", "runs", "succeeded", "failed", "unfinished", "rows_written",
+        (F.col("_micros").cast("double") / F.col("succeeded") / F.lit(1e6)).alias("mean_seconds"),
     )

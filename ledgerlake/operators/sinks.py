@@ -83,7 +83,25 @@ def _writer(text: DataFrame, sep: str, encoding: str):
                 .alias(to_latin1_stand_in_name(c, enc))
             )
         text = text.select(*checked)
-    return text.write.options(
+    return text.write.options(**_csv_options(sep, enc))
+
+
+def _writer_keep(text: DataFrame, sep: str, encoding: str, key: str):
+    data = [c for c in text.columns if c != key]
+    enc = canonical_encoding(encoding)
+    if enc != UTF8:
+        cols = [
+            F.when(~encodable_in(F.col(f"`{c}`"), enc), F.raise_error(F.lit(f"column {c} has text outside {enc}")))
+            .otherwise(to_latin1_stand_in(F.col(f"`{c}`"), enc))
+            .alias(to_latin1_stand_in_name(c, enc))
+            for c in data
+        ]
+        text = text.select(*cols, F.col(key))
+    return text.write.options(**_csv_options(sep, enc))
+
+
+def _csv_options(sep: str, enc: str) -> dict:
+    return dict(
         header=True,
         sep=sep,
         quote='"',
@@ -107,9 +125,13 @@ def export_csv(
     sep: str = ",",
     encoding: str = UTF8,
     single_file_name: str | None = None,
+    split_by: str | None = None,
 ) -> int:
     """Write ``df`` as CSV with a header, exact text and full-precision values.
 
+    ``split_by`` names a column whose each value gets its own file (in a
+    ``<column>=<value>`` sub-folder); the column stays in the files' records.
+
     Without ``single_file_name`` the output is a folder of part files, each with a
     header line, replacing any earlier folder at ``path``. With it, ``path`` is a
     folder that receives exactly one file of that name (replacing an earlier one);
@@ -118,6 +140,11 @@ def export_csv(
     """
     counter = Observation("exported")
     text = to_export_text(df).observe(counter, F.count(F.lit(1)).alias("rows"))
+    if split_by is not None:
+        key = f"{split_by}_part"
+        keyed = text.withColumn(key, F.col(f"`{split_by}`")).repartition(F.col(key))
+        _writer_keep(keyed, sep, encoding, key).mode("overwrite").partitionBy(key).csv(path)
+        return int(counter.get["rows"])
     if single_file_name is None:
         _writer(text, sep, encoding).mode("overwrite").csv(path)
         return int(counter.get["rows"])
