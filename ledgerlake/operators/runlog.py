@@ -190,5 +190,5 @@ def run_stats_by_job(events: DataFrame) -> DataFrame:
         F.sum(F.when(ok, micros)).alias("_micros"),
     ).select(
         "job", "runs", "succeeded", "failed", "unfinished", "rows_written",
-        (F.col("_micros").cast("double") / F.col("succeeded") / F.lit(1e6)).alias("mean_seconds"),
+        (F.try_divide(F.col("_micros").cast("double"), F.col("succeeded")) / F.lit(1e6)).alias("mean_seconds"),
     )

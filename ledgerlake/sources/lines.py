@@ -25,15 +25,17 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """
     if isinstance(paths, str):
         paths = [paths]
-    raw = (
-        spark.read.option("lineSep", "\n")
-        .text(list(paths))
-        .select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("seq"),
-            F.col("value").cast("binary").alias("line"),
-        )
+    return positioned_lines(spark.read.option("lineSep", "\n").text(list(paths)))
+
+
+def positioned_lines(text: DataFrame) -> DataFrame:
+    """Number the lines of a frame read by the text source (with its file metadata),
+    e.g. a micro-batch of a file stream."""
+    raw = text.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("seq"),
+        F.col("value").cast("binary").alias("line"),
     )
     splits = raw.groupBy("file_name", "split_start").agg(
         F.count(F.lit(1)).alias("split_lines"), F.min("seq").alias("split_seq")
