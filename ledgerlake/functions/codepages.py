@@ -58,7 +58,7 @@ def decode_bytes(col: Column, encoding: str) -> tuple[Column, Column]:
     if enc == UTF8:
         raw = col.cast("string")
         bad = ~F.call_function("is_valid_utf8", raw)
-        return F.decode(col, "UTF-8"), bad
+        return F.call_function("make_valid_utf8", raw), bad
     latin1, target, undefined = high_table(enc)
     text = F.decode(col, "ISO-8859-1")
     bad = text.rlike(_char_class(undefined)) if undefined else F.lit(False)
