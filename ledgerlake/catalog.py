@@ -49,6 +49,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
+
+
+def materialize(df):
+    """``df`` written once to the checkpoint folder and read back, cutting its
+    lineage so that several later branches share one computation. Without a
+    checkpoint folder the plan is returned unchanged (recomputed per branch)."""
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            return df
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder path under the checkpoint root (not yet created)."""
     return f"{checkpoint_root(spark)}/ledgerlake/{purpose}-{uuid.uuid4().hex[:12]}"

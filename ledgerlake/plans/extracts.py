@@ -71,16 +71,8 @@ def scan_files(spark: SparkSession, paths: str | Sequence[str], dialect: Dialect
 
 
 def require_clean(scan: ExtractScan) -> DataFrame:
-    """Records of a scan, failing at write time if any file is malformed."""
-    bad = scan.failures.select("file_name", "reason")
-    checked = scan.records.join(bad, "file_name", "left").withColumn(
-        "fields",
-        F.when(
-            F.col("reason").isNotNull(),
-            F.raise_error(F.concat(F.lit("malformed extract "), F.col("file_name"), F.lit(": "), F.col("reason"))),
-        ).otherwise(F.col("fields")),
-    )
-    return checked.drop("reason")
+    """Records of a scan, failing at write time if any record is malformed."""
+    return scan.checked_records()
 
 
 def bind_text(records: DataFrame, columns: Sequence[str]) -> DataFrame:

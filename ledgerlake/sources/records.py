@@ -27,6 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.catalog import materialize
 from ledgerlake.functions.codepages import UTF8, canonical_encoding, decode_bytes
 
 BLOCK_LINES = 1 << 16
@@ -81,8 +82,10 @@ class ExtractScan:
     """The records of a set of extract files, and the files that failed.
 
     ``records``: file_name, record_no (1-based, header excluded), line_no (first
-    physical line), fields, header, bad (undecodable bytes), for every data record of
-    every file. ``failures``: file_name, reason, one row per failed file.
+    physical line), fields, header, bad (undecodable bytes), unterminated (a quote
+    left open past the record size limit), for every data record of every file.
+    ``failures``: file_name, reason, one row per failed file (a malformed header
+    line also fails its file through the records that carry it).
     """
 
     records: DataFrame
@@ -130,6 +133,15 @@ class ExtractScan:
             .where(F.col("problem").isNotNull())
         )
 
+    def checked_records(self) -> DataFrame:
+        """The records, failing at write time on the first malformed one (bad bytes,
+        more fields than the header, or an unterminated quote)."""
+        broken = F.col("bad") | F.col("unterminated") | (F.size("fields") > F.size("header"))
+        message = F.concat(F.lit("malformed record in "), F.col("file_name"), F.lit(" at line "), F.col("line_no").cast("string"))
+        return self.records.withColumn(
+            "fields", F.when(broken, F.raise_error(message)).otherwise(F.col("fields"))
+        )
+
 
 def scan_records(
     lines: DataFrame,
@@ -170,6 +182,10 @@ def scan_records(
             },
         }
     )
+    # Every later branch (block summaries, single and multi-line records, headers,
+    # per-file checks) reads this one materialised copy instead of re-reading and
+    # re-shuffling the input.
+    scanned = materialize(scanned)
 
     summary = scanned.groupBy("file_name", "block").agg(
         (F.sum("qpar") % 2).alias("bpar"),
@@ -215,51 +231,54 @@ def scan_records(
         "ordinal",
         F.regexp_replace("text", "\r$", "").alias("text"),
         "bad",
+        F.lit(False).alias("unterminated"),
     )
 
-    spanning = located.where(~single_line)
-    sizes = spanning.groupBy("file_name", "record_start").agg(F.count(F.lit(1)).alias("n_lines"))
-    unterminated = (
-        sizes.where(F.col("n_lines") > max_record_lines)
-        .select("file_name", F.lit("unterminated_quote").alias("reason"))
-        .distinct()
-    )
+    # Lines of multi-line records: sized with a window on the record key, so the
+    # grouping that joins them needs no further shuffle, and an open quote that
+    # runs past max_record_lines is flagged instead of gathered.
+    per_record = Window.partitionBy("file_name", "record_start")
+    spanning = located.where(~single_line).withColumn("n_lines", F.count(F.lit(1)).over(per_record))
     joined_lines = (
-        spanning.join(sizes.where(F.col("n_lines") <= max_record_lines), ["file_name", "record_start"])
-        .groupBy("file_name", "record_start")
+        spanning.groupBy("file_name", "record_start")
         .agg(
             F.min("ordinal").alias("ordinal"),
-            F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("parts"),
+            F.max("n_lines").alias("n_lines"),
+            F.array_sort(
+                F.collect_list(F.when(F.col("n_lines") <= max_record_lines, F.struct("line_no", "text")))
+            ).alias("parts"),
             F.max("bad").alias("bad"),
         )
         .select(
             "file_name",
             "record_start",
             "ordinal",
-            F.regexp_replace(F.array_join(F.transform("parts", lambda p: p["text"]), "\n"), "\r$", "").alias(
-                "text"
-            ),
+            F.when(
+                F.col("n_lines") <= max_record_lines,
+                F.regexp_replace(F.array_join(F.transform("parts", lambda p: p["text"]), "\n"), "\r$", ""),
+            ).alias("text"),
             "bad",
+            (F.col("n_lines") > max_record_lines).alias("unterminated"),
         )
     )
 
     records = singles.unionByName(joined_lines).withColumn("fields", split_fields(F.col("text"), dialect.sep))
-    headers = records.where(F.col("ordinal") == 1).select("file_name", F.col("fields").alias("header"))
+    headers = scanned.where(F.col("line_no") == 1).select(
+        "file_name", split_fields(F.regexp_replace("text", "\r$", ""), dialect.sep).alias("header")
+    )
     with_header = records.join(headers, "file_name")
 
     per_file = with_header.groupBy("file_name").agg(
         F.max("bad").alias("any_bad"),
+        F.max("unterminated").alias("any_open"),
         F.max(F.size("fields") > F.size("header")).alias("any_long"),
     )
-    failures = (
-        per_file.where(F.col("any_bad") | F.col("any_long"))
-        .select(
-            "file_name",
-            F.when(F.col("any_bad"), F.lit("bad_bytes")).otherwise(F.lit("long_row")).alias("reason"),
-        )
-        .unionByName(unterminated)
-        .groupBy("file_name")
-        .agg(F.min("reason").alias("reason"))
+    failures = per_file.where(F.col("any_bad") | F.col("any_long") | F.col("any_open")).select(
+        "file_name",
+        F.when(F.col("any_bad"), F.lit("bad_bytes"))
+        .when(F.col("any_open"), F.lit("unterminated_quote"))
+        .otherwise(F.lit("long_row"))
+        .alias("reason"),
     )
 
     data = with_header.where(F.col("ordinal") > 1).select(
@@ -269,5 +288,6 @@ def scan_records(
         "fields",
         "header",
         "bad",
+        "unterminated",
     )
     return ExtractScan(records=data, failures=failures)

@@ -113,6 +113,8 @@ def test_plans_stay_in_the_jvm(spark):
 
 
 def test_extract_filter_reaches_the_scan(spark):
-    sf = data_dir("sf0.001")
-    plan = jobs.cp1252_fields(spark, sf)._jdf.queryExecution().executedPlan().toString()
+    from ledgerlake.plans import raw
+
+    lines = jobs.source_table(spark, data_dir("sf0.001"), "extract_lines")
+    plan = raw.files_of(lines, ["md_currency_d"])._jdf.queryExecution().executedPlan().toString()
     assert "StringStartsWith(file_name,md_currency_d_)" in plan
