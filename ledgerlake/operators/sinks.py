@@ -54,6 +54,42 @@ def stage(df: DataFrame, staging_dir: str) -> int:
     return int(counter.get["rows"])
 
 
+def table_location(spark: SparkSession, table: str) -> str | None:
+    """The storage folder of a file-based catalog table."""
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect():
+        if row["col_name"] == "Location":
+            return row["data_type"]
+    return None
+
+
+def _is_partitioned(spark: SparkSession, table: str) -> bool:
+    return any(c.isPartition for c in spark.catalog.listColumns(table))
+
+
+def replace_with_staged(spark: SparkSession, table: str, staged_dir: str) -> None:
+    """Make ``table`` hold exactly the Parquet files of ``staged_dir``.
+
+    For a Parquet table with a storage folder the table is truncated and the staged
+    files are moved into its folder: a metadata operation per file, so the rows are
+    written once, not copied a second time. Other tables are overwritten from the
+    staged copy.
+    """
+    location = table_location(spark, table)
+    provider = ""
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect():
+        if row["col_name"] == "Provider":
+            provider = (row["data_type"] or "").lower()
+    parts = list_files(spark, staged_dir, ".parquet")
+    if location and provider == "parquet" and not _is_partitioned(spark, table):
+        truncate_table(spark, table)
+        for path in parts:
+            move_file(spark, path, f"{location.rstrip('/')}/{path.rsplit('/', 1)[-1]}")
+        spark.catalog.refreshTable(table)
+        return
+    schema = spark.table(table).schema
+    spark.read.schema(schema).parquet(staged_dir).write.insertInto(table, overwrite=True)
+
+
 def full_refresh(df: DataFrame, table: str, staging_dir: str | None = None) -> int:
     """Make ``table`` hold exactly the rows of ``df`` (typed to the table).
 
@@ -65,7 +101,7 @@ def full_refresh(df: DataFrame, table: str, staging_dir: str | None = None) -> i
     staged = staging_dir or new_work_dir(spark, "stage")
     try:
         rows = stage(conform(df, schema), staged)
-        spark.read.schema(schema).parquet(staged).write.insertInto(table, overwrite=True)
+        replace_with_staged(spark, table, staged)
     finally:
         remove_own_dir(spark, staged)
     return rows

@@ -1,11 +1,11 @@
 """The two load shapes every job uses: safe full refresh and append.
 
-Refresh. The extract is parsed once and its text columns, cleared of missing-value
-markers, are staged as Parquet. One aggregate over the staged copy then profiles
-the declared date columns and counts values that would not cast to the target's
-types. Only if every file is well formed and every value casts is the target
-overwritten from the staged copy; otherwise the load fails and the target keeps its
-rows. The expensive CSV parse runs once whatever the size of the extract.
+Refresh. The extract is parsed once (the scan materialises its lines in the
+checkpoint folder). One aggregate over the parsed records profiles the declared
+date columns, counts values that would not cast to the target's types, and fails on
+any malformed record. Only then are the typed rows staged as Parquet, and the
+target is overwritten from the staged copy; a load that fails at any step before
+that leaves the target's rows as they were.
 
 Append. Rows are typed to the target (or, for a missing target, to the types their
 text implies) and appended in one write job, which commits all of its rows or none.
@@ -25,7 +25,7 @@ from ledgerlake.functions.nulls import normalize_null_tokens
 from ledgerlake.operators.dates import apply_date_formats
 from ledgerlake.operators.infer import apply_types, infer_column_types
 from ledgerlake.operators.schema import conform
-from ledgerlake.operators.sinks import create_or_append, stage, table_exists
+from ledgerlake.operators.sinks import create_or_append, replace_with_staged, stage, table_exists
 from ledgerlake.plans.extracts import LoadSpec, bind_text, require_clean
 from ledgerlake.sources.records import ExtractScan
 
@@ -34,10 +34,6 @@ class LoadError(RuntimeError):
     """A load that was refused before it changed its target."""
 
 
-def _text_schema(columns: Sequence[str]) -> T.StructType:
-    return T.StructType([T.StructField(c, T.StringType()) for c in columns])
-
-
 def prepare_typed(
     staged: DataFrame,
     target: T.StructType,
@@ -96,12 +92,11 @@ def refresh_table(
     records = scan.good_records() if skip_failed else require_clean(scan)
     text = normalize_null_tokens(bind_text(records, columns), spec.null_tokens)
     date_columns = [c for c in spec.date_columns if c in columns]
+    typed = prepare_typed(text, target, date_columns, formats)
     staged_dir = work_dir or new_work_dir(spark, f"refresh-{spec.name}")
     try:
-        rows = stage(text, staged_dir)
-        staged = spark.read.schema(_text_schema(columns)).parquet(staged_dir)
-        typed = prepare_typed(staged, target, date_columns, formats)
-        typed.write.insertInto(table, overwrite=True)
+        rows = stage(typed, staged_dir)
+        replace_with_staged(spark, table, staged_dir)
     finally:
         remove_own_dir(spark, staged_dir)
     return rows
