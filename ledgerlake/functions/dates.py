@@ -82,7 +82,7 @@ def date_part_stages(source: str, p: str) -> list[dict[str, str]]:
             "valid": f"{p}valid",
         }
     )
-    time_ok = f"(NOT {p}has_time OR ({p}h < 24 AND {p}m < 60 AND {p}s < 60))"
+    third["s_ok"] = f"(NOT size({p}pieces) > 3 OR try_cast(get({p}pieces, 5) AS INT) < 60)"
     fourth = {
         "seps": f"{p}seps",
         "n1": f"{p}n1",
@@ -96,9 +96,9 @@ def date_part_stages(source: str, p: str) -> list[dict[str, str]]:
         pos = {letter: i + 1 for i, letter in enumerate(order)}
         y, m, d = (f"{p}n{pos[k]}" for k in "YMD")
         ly, lm, ld = (f"{p}l{pos[k]}" for k in "YMD")
+        stamp = f"try_make_timestamp_ntz({y}, {m}, {d}, {fourth['hh']}, {fourth['mi']}, {fourth['sec']})"
         ok = (
-            f"{p}valid AND {ly} = 4 AND {lm} BETWEEN 1 AND 2 AND {ld} BETWEEN 1 AND 2 "
-            f"AND {m} BETWEEN 1 AND 12 AND {d} >= 1 AND {d} <= {_sql_days_in_month(y, m)} AND {time_ok}"
+            f"{p}valid AND {ly} = 4 AND {lm} <= 2 AND {ld} <= 2 AND {p}s_ok AND {stamp} IS NOT NULL"
         )
         fourth[f"ok_{order}"] = f"coalesce({ok}, false)"
     return [first, second, third, fourth]
