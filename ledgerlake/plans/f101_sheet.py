@@ -14,12 +14,14 @@ chart version in force at the month start. The ``r_`` columns stay null.
 Plan shape for large inputs: postings are unpivoted to one row per account and
 side and pre-aggregated per account and day before any join, so a hot account
 costs one row per day, not one per posting. Account versions join on the account
-key with a date-range filter. Exchange rates and the ledger chart are bounded
-dimensions (currencies x days, and a chart of a few hundred accounts); they are
-broadcast only after a row-count check, and joined by shuffle otherwise.
-Conflicting rows for the same key (repeated rows, a second corrected rate, two
-balances of one account and day) are resolved deterministically: exact copies
-count once and the larger value wins.
+key with a date-range filter (an account has a handful of versions). Exchange
+rates are expanded to one row per currency and day in force, up to the last day
+the data needs, and joined by equality; that dimension and the ledger chart are
+bounded by the calendar and the chart, not by the data volume, and are broadcast
+only after a row-count check (joined by shuffle otherwise).
+Conflicting rows for the same key are resolved deterministically: exact copies
+count once; for a day covered by several rates the one that started latest wins,
+then the larger; of two balances of one account and day the larger wins.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ from ledgerlake.plans.f101 import AMOUNT_TYPE, RUB_CODES
 from ledgerlake.schemas import DM_F101_ROUND_F
 
 BROADCAST_ROWS = 2_000_000  # largest dimension broadcast to every task
+RATE_HORIZON_DAYS = 3660  # longest span a single rate row is taken to cover
 
 
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -52,7 +55,8 @@ def _rub_val(amount: Column, rub: Column, rate: Column) -> tuple[Column, Column]
 
 
 def _with_account(daily: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
-    """Attach ledger account, rouble flag and day rate to ``(account_rk, day, ...)``."""
+    """Attach ledger account, rouble flag and day rate to ``(account_rk, day, ...)``;
+    ``rates`` holds one row per currency and day."""
     acc = accounts.select(
         "account_rk",
         F.substring("account_number", 1, 5).alias("ledger_account"),
@@ -64,8 +68,7 @@ def _with_account(daily: DataFrame, accounts: DataFrame, rates: DataFrame) -> Da
     joined = daily.join(acc, "account_rk").where(_in_force(F.col("day"), F.col("acc_from"), F.col("acc_to")))
     joined = joined.join(
         rates,
-        (joined["currency_rk"] == rates["rate_currency_rk"])
-        & _in_force(joined["day"], rates["rate_from"], rates["rate_to"]),
+        (joined["currency_rk"] == rates["rate_currency_rk"]) & (joined["day"] == rates["rate_day"]),
         "left",
     )
     return joined
@@ -79,16 +82,26 @@ def compute_sheet(
     ledger: DataFrame,
 ) -> DataFrame:
     """The form 101 sheet from typed staging tables (see the module docstring)."""
+    postings = postings.where(F.col("oper_date").isNotNull())
+    balances = balances.where(F.col("on_date").isNotNull())
+    # One row per currency and day in force: a calendar-sized dimension joined by
+    # equality, not a range scan per row. Open or far-future ends are capped at
+    # RATE_HORIZON_DAYS after the rate's first day.
+    cap = F.date_add(F.col("data_actual_date"), RATE_HORIZON_DAYS)
+    end = F.least(F.coalesce(F.col("data_actual_end_date"), cap), cap)
     rate_dim = (
-        rates.where(F.col("reduced_cource").isNotNull())
-        .groupBy("currency_rk", "data_actual_date")
-        .agg(F.max("reduced_cource").alias("rate"), F.max("data_actual_end_date").alias("rate_to"))
+        rates.where(F.col("reduced_cource").isNotNull() & F.col("data_actual_date").isNotNull())
         .select(
-            F.col("currency_rk").alias("rate_currency_rk"),
-            F.col("data_actual_date").alias("rate_from"),
-            "rate_to",
-            "rate",
+            "currency_rk",
+            F.explode(
+                F.sequence(F.col("data_actual_date"), F.greatest(end, F.col("data_actual_date")))
+            ).alias("day"),
+            "data_actual_date",
+            "reduced_cource",
         )
+        .groupBy("currency_rk", "day")
+        .agg(F.max_by("reduced_cource", F.struct("data_actual_date", "reduced_cource")).alias("rate"))
+        .select(F.col("currency_rk").alias("rate_currency_rk"), F.col("day").alias("rate_day"), "rate")
     )
     rate_dim = sized_broadcast(rate_dim)
 
@@ -99,7 +112,7 @@ def compute_sheet(
         )
     )
     daily_turns = (
-        postings.where(F.col("oper_date").isNotNull())
+        postings
         .select(F.col("oper_date").alias("day"), sides.alias("s"))
         .select("day", "s.*")
         .groupBy("account_rk", "day")
@@ -116,7 +129,7 @@ def compute_sheet(
     )
 
     daily_bal = (
-        balances.where(F.col("on_date").isNotNull())
+        balances
         .groupBy("account_rk", F.col("on_date").alias("day"))
         .agg(F.max("balance_out").alias("bal"))
     )
