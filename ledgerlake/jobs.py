@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.catalog import materialize
 from ledgerlake.functions.dates import DATE_FORMATS, parse_dates_lenient
 from ledgerlake.functions.nulls import normalize_null_tokens
 from ledgerlake.functions.text import decimal_text, timestamp_text
@@ -217,7 +218,11 @@ def typed_source(spark: SparkSession, source_dir: str, spec: LoadSpec) -> DataFr
 def f101_sheet(spark: SparkSession, source_dir: str) -> DataFrame:
     """The form 101 sheet computed from balances, postings, accounts, rates and the
     ledger chart, typed as the staging load types them."""
-    typed = {s.name: typed_source(spark, source_dir, s) for s in STAGING_SPECS if s.name != "md_currency_d"}
+    # Each input feeds several branches (turnovers, opening and closing balances),
+    # so it is typed once and materialised rather than re-parsed per branch.
+    typed = {
+        s.name: materialize(typed_source(spark, source_dir, s)) for s in STAGING_SPECS if s.name != "md_currency_d"
+    }
     return compute_sheet(
         typed["ft_balance_f"], typed["ft_posting_f"], typed["md_account_d"], typed["md_exchange_rate_d"],
         typed["md_ledger_account_s"],
