@@ -153,3 +153,11 @@ def test_matches_python_csv(spark, records):
             expected.append(("f", i, j + 1, f"h{j + 1}", v if v != "" else None))
     scan = scan_records(lines_frame(spark, {"f": data}), Dialect(";", "utf-8"), block_lines=2)
     assert fields(scan) == sorted(expected)
+
+
+def test_open_quote_fails_its_file_without_gathering_it(spark):
+    data = b'a,b\n1,"never closed\n2,x\n3,y\n4,z'
+    lines = lines_frame(spark, {"open": data, "fine": b"a,b\n1,2"})
+    scan = scan_records(lines, Dialect(",", "utf-8"), max_record_lines=2)
+    assert {(r.file_name, r.reason) for r in scan.failures.collect()} == {("open", "unterminated_quote")}
+    assert fields(scan) == [("fine", 1, 1, "a", "1"), ("fine", 1, 2, "b", "2")]
