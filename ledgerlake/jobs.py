@@ -20,7 +20,7 @@ from ledgerlake.operators.dates import normalize_date_columns, profile_frame
 from ledgerlake.operators.infer import inferred_types_frame
 from ledgerlake.operators.schema import conform, select_columns_by_type
 from ledgerlake.plans import f101, raw
-from ledgerlake.plans.extracts import SPECS, STAGING_SPECS, LoadSpec
+from ledgerlake.plans.extracts import STAGING_SPECS, LoadSpec
 from ledgerlake.plans.f101_sheet import compute_sheet
 from ledgerlake.plans.loads import prepare_typed
 from ledgerlake.schemas import F101_AMOUNT_COLUMNS, schema_of

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerlake.functions.dates import DATE_FORMATS, best_format, convert_stages, fits_format_sql, with_date_parts
 from ledgerlake.operators.schema import columns_of_type
