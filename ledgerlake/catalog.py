@@ -71,6 +71,18 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/ledgerlake/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def staged(df, purpose: str):
+    """``df`` written once as Parquet to a fresh work folder and read back. Later
+    branches share one computation, and a lost executor costs a re-read of shared
+    storage. The folder is deleted when the application ends."""
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    df.write.parquet(path)
+    fs, hpath, _ = _fs(spark, path)
+    fs.deleteOnExit(hpath)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
