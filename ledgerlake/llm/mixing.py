@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.catalog import staged
+
 #: No source is repeated more often than this.
 MAX_REPEATS = 3
 
@@ -54,12 +56,13 @@ def plan_mix(
     A source's rate is its target over its size in words. A document is taken
     ``floor(rate)`` times, and once more with a probability equal to the fraction,
     decided by a hash of its id, text and ``seed``: reruns agree, and rows repeated
-    whole are decided alike. Null texts have size 0; a source without words has target 0
+    whole are decided alike. The stored sizes of the sources tell Spark how small their
+    table is, so that documents are not shuffled to meet it. Null texts have size 0; a source without words has target 0
     and is not taken. A null source is a source of its own.
     """
     rows = docs.select(F.struct("*").alias("doc"), word_count(F.col(text_col)).alias("size"), F.col(source_col).alias("source"))
     sizes = docs.groupBy(F.col(source_col).alias("source")).agg(F.sum(word_count(F.col(text_col))).alias("source_size"))
-    targets = source_targets(sizes, weights, max_repeats)
+    targets = source_targets(staged(sizes, "source-sizes"), weights, max_repeats)
     joined = rows.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
     rate = F.least(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)), F.lit(float(max_repeats)))
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col("doc")[id_col], F.col("doc")[text_col]), F.lit(1 << 52)) / F.lit(float(1 << 52))
