@@ -16,7 +16,8 @@ from ledgerlake.llm.decontamination import remove_contaminated
 from ledgerlake.llm.mixing import mix_sources
 from ledgerlake.llm.near_duplicates import drop_near_duplicates
 from ledgerlake.llm.pseudonyms import pseudonymize
-from ledgerlake.llm.toxicity import toxicity_score, train_toxicity
+from ledgerlake.llm.samples import labelled_sample
+from ledgerlake.llm.toxicity import MAX_ROWS, toxicity_score, train_toxicity
 
 #: Documents are rejected from this probability of being toxic on. It is higher than for
 #: reports, as a wrong rejection loses a clean document.
@@ -24,9 +25,9 @@ REJECTION = 0.5
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Rejects toxic documents; the classifier learns from all labelled ones."""
+    """Rejects toxic documents; the classifier learns from a sample of the labelled ones."""
     labels = queries.table(spark, folder, "labels")
-    weights = train_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    weights = train_toxicity(labelled_sample(docs.select("doc_id", "text"), labels, "doc_id", MAX_ROWS))
     return docs.where(toxicity_score(weights, F.col("text")) < REJECTION)
 
 

@@ -18,8 +18,11 @@ from ledgerlake.llm.language import predicted_language, train_languages
 from ledgerlake.llm.mixing import plan_mix
 from ledgerlake.llm.near_duplicates import join_near_duplicates
 from ledgerlake.llm.pseudonyms import pseudonymized
+from ledgerlake.llm.quality import MAX_ROWS as quality_rows
 from ledgerlake.llm.quality import quality_score, train_quality
 from ledgerlake.llm.repeats import remove_repeats
+from ledgerlake.llm.samples import labelled_sample
+from ledgerlake.llm.toxicity import MAX_ROWS as toxicity_rows
 from ledgerlake.llm.toxicity import toxicity_score, train_toxicity
 
 #: A document is called toxic, or good, from this probability on.
@@ -39,11 +42,6 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
-def labelled(docs: DataFrame, labels: DataFrame, folds: int, held_out: int) -> DataFrame:
-    """Documents with their labels, without the held-out fold."""
-    return docs.select("doc_id", "text").join(labels.where(fold(folds) != held_out), "doc_id")
-
-
 def _scored(docs: DataFrame, folds: int, held_out: int, score: Column) -> DataFrame:
     scored = docs.select("doc_id", F.coalesce(fold(folds) == held_out, F.lit(False)).alias("held_out"), score.alias("score"))
     return scored.select("*", (F.col("score") >= DECISION).cast("int").alias("predicted"))
@@ -52,7 +50,9 @@ def _scored(docs: DataFrame, folds: int, held_out: int, score: Column) -> DataFr
 def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability to be toxic; a quarter of the labels is held out."""
     docs = table(spark, folder, "documents")
-    weights = train_toxicity(labelled(docs, table(spark, folder, "labels"), 4, 2))
+    weights = train_toxicity(
+        labelled_sample(docs.select("doc_id", "text"), table(spark, folder, "labels").where(fold(4) != 2), "doc_id", toxicity_rows)
+    )
     return _scored(docs, 4, 2, toxicity_score(weights, F.col("text")))
 
 
@@ -78,7 +78,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability to be good text; a fifth of the labels is held out."""
     docs = table(spark, folder, "documents")
-    model = train_quality(labelled(docs, table(spark, folder, "labels"), 5, 0))
+    model = train_quality(
+        labelled_sample(docs.select("doc_id", "text"), table(spark, folder, "labels").where(fold(5) != 0), "doc_id", quality_rows)
+    )
     return _scored(docs, 5, 0, quality_score(model, F.col("text")))
 
 
