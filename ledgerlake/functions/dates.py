@@ -26,7 +26,7 @@ DATE_FORMATS: tuple[str, ...] = (
     "Y-M-D", "Y/M/D", "M.D.Y", "M-D-Y", "M/D/Y", "D.M.Y", "D-M-Y", "D/M/Y",
 )
 
-_SHAPE = r"^ *[0-9]+[-/.][0-9]+[-/.][0-9]+( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)? *$"
+_SHAPE = r"^ *[0-9]+[-/.][0-9]+[-/.][0-9]+( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)? *(?!(?s:.))"
 _ORDERS = ("YMD", "MDY", "DMY")
 PART_FIELDS = ("seps", "n1", "n2", "n3", "hh", "mi", "sec") + tuple(f"ok_{o}" for o in _ORDERS)
 
@@ -123,7 +123,7 @@ def _format_pattern(fmt: str) -> str:
     order, sep = _check_format(fmt)
     digits = {"Y": "[0-9]{4}", "M": "[0-9]{1,2}", "D": "[0-9]{1,2}"}
     body = ("\\" + sep).join(digits[k] for k in order)
-    return "^ *" + body + "( [0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?)? *$"
+    return "^ *" + body + "( [0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?)? *(?!(?s:.))"
 
 
 def convert_stages(source: str, fmt: str, out: str) -> list[str]:

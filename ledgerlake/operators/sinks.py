@@ -2,14 +2,14 @@
 CSV export, and their JDBC forms.
 
 A full refresh never empties a target before its new rows are known to be good:
-the typed rows are written to a staging folder first (so a missing file, a bad value
-or a malformed record fails there), and only then does the target get overwritten
-from the staged copy. Staging also lets a table be refreshed from a plan that reads
-it.
+the typed rows are written to a new folder first (so a missing file, a bad value or a
+malformed record fails there), and only then does the catalog switch the table to it.
+A table can so be refreshed from a plan that reads it.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -54,59 +54,59 @@ def stage(df: DataFrame, staging_dir: str) -> int:
     return int(counter.get["rows"])
 
 
-def table_location(spark: SparkSession, table: str) -> str | None:
-    """The storage folder of a file-based catalog table."""
-    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect():
-        if row["col_name"] == "Location":
-            return row["data_type"]
-    return None
-
-
 def _is_partitioned(spark: SparkSession, table: str) -> bool:
     return any(c.isPartition for c in spark.catalog.listColumns(table))
 
 
-def replace_with_staged(spark: SparkSession, table: str, staged_dir: str) -> None:
-    """Make ``table`` hold exactly the Parquet files of ``staged_dir``.
+def _next_version(spark: SparkSession, table: str) -> str | None:
+    """A new folder beside the table's own, on the same storage; None for tables that are
+    partitioned or not stored as Parquet files."""
+    described = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    if not described.get("Location") or (described.get("Provider") or "").lower() != "parquet" or _is_partitioned(spark, table):
+        return None
+    first = re.sub(r"-v[0-9a-f]{12}\Z", "", described["Location"].rstrip("/"))
+    return f"{first}-v{uuid.uuid4().hex[:12]}"
 
-    For a Parquet table with a storage folder the table is truncated and the staged
-    files are moved into its folder: a metadata operation per file, so the rows are
-    written once, not copied a second time. Other tables are overwritten from the
-    staged copy.
-    """
-    location = table_location(spark, table)
-    provider = ""
-    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect():
-        if row["col_name"] == "Provider":
-            provider = (row["data_type"] or "").lower()
-    parts = list_files(spark, staged_dir, ".parquet")
-    if location and provider == "parquet" and not _is_partitioned(spark, table):
-        truncate_table(spark, table)
-        for path in parts:
-            move_file(spark, path, f"{location.rstrip('/')}/{path.rsplit('/', 1)[-1]}")
-        spark.catalog.refreshTable(table)
-        return
-    schema = spark.table(table).schema
-    spark.read.schema(schema).parquet(staged_dir).write.insertInto(table, overwrite=True)
 
+def replace_rows(df: DataFrame, table: str) -> int:
+    """Make ``table`` hold exactly the rows of ``df``, typed to it; returns their number.
 
-def full_refresh(df: DataFrame, table: str, staging_dir: str | None = None) -> int:
-    """Make ``table`` hold exactly the rows of ``df`` (typed to the table).
-
-    Returns the rows written. If anything fails before the final overwrite, the
-    table keeps its previous rows.
+    The rows are written to a new folder, then the catalog switches the table to it in
+    one step: readers, and runs that stop at any point, find all old rows or all new
+    ones. The folder of the old rows stays for readers that still use it and is left to
+    the storage's retention rules. Tables that cannot be switched are overwritten from a
+    staged copy instead.
     """
     spark = df.sparkSession
-    schema = spark.table(table).schema
-    staged = staging_dir or new_work_dir(spark, "stage")
+    folder = _next_version(spark, table)
+    written = folder or new_work_dir(spark, "stage")
     try:
-        rows = stage(conform(df, schema), staged)
-        replace_with_staged(spark, table, staged)
+        rows = stage(df, written)
+    except Exception:
+        remove_own_dir(spark, written)
+        raise
+    if folder:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{sql_text(folder)}'")
+        spark.catalog.refreshTable(table)
+        return rows
+    try:
+        spark.read.schema(spark.table(table).schema).parquet(written).write.insertInto(table, overwrite=True)
     finally:
-        remove_own_dir(spark, staged)
+        remove_own_dir(spark, written)
     return rows
 
 
+def sql_text(text: str) -> str:
+    """``text`` for use between single quotes in SQL."""
+    return text.replace("\\", "\\\\").replace("'", "\\'")
+
+
+def full_refresh(df: DataFrame, table: str) -> int:
+    """Make ``table`` hold exactly the rows of ``df``, cast to the table's types; if
+    anything fails the table keeps its previous rows. Returns the rows written."""
+    return replace_rows(conform(df, df.sparkSession.table(table).schema), table)
+
+
 def _writer(text: DataFrame, sep: str, encoding: str):
     enc = canonical_encoding(encoding)
     if enc != UTF8:

@@ -76,8 +76,13 @@ def require_clean(scan: ExtractScan) -> DataFrame:
 
 
 def bind_text(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Record fields bound to ``columns`` by each file's header names."""
-    return records.select(
+    """Record fields bound to ``columns`` by each file's header names. A file whose header
+    shares no name with ``columns`` fails the load: it has another separator or belongs
+    to another table, and its rows would all be null."""
+    foreign = ~F.arrays_overlap("header", F.array(*[F.lit(c) for c in columns]))
+    message = F.concat(F.lit("no known column in the header: "), F.array_join("header", "|"))
+    checked = records.where(F.when(foreign, F.raise_error(message).cast("boolean")).otherwise(True))
+    return checked.select(
         *[F.get(F.col("fields"), F.array_position(F.col("header"), F.lit(c)).cast("int") - 1).alias(c) for c in columns]
     )
 

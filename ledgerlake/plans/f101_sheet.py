@@ -7,50 +7,53 @@ For every month and ledger account (the first five digits of an account number):
 * ``balance_out``: closing balances of the month's last day,
 
 each split into ``_rub`` (rouble accounts), ``_val`` (other currencies, converted at
-the rate in force on the day) and ``_total``. Account attributes come from the
-account version in force on the day, chapter and characteristic from the ledger
-chart version in force at the month start. The ``r_`` columns stay null.
-
-Plan shape for large inputs: postings are unpivoted to one row per account and
-side and pre-aggregated per account and day before any join, so a hot account
-costs one row per day, not one per posting. Account versions join on the account
-key with a date-range filter (an account has a handful of versions). Exchange
-rates are expanded to one row per currency and day in force, up to the last day
-the data needs, and joined by equality; that dimension and the ledger chart are
-bounded by the calendar and the chart, not by the data volume, and are broadcast
-only after a row-count check (joined by shuffle otherwise).
-Conflicting rows for the same key are resolved deterministically: exact copies
-count once; for a day covered by several rates the one that started latest wins,
-then the larger; of two balances of one account and day the larger wins.
+the latest rate) and ``_total``. Account attributes come from the
+account version in force on the day; days before an account's first version take that
+version, and rows of accounts without any version are reported as roubles under the
+ledger account ``00000``, so no amount is lost. Chapter and characteristic come from the
+ledger chart version in force at the month start. The ``r_`` columns stay null.
+
+Plan shape for large inputs: postings are unpivoted to one row per account and side and
+pre-aggregated per account and day before any join, so a hot account costs one row per
+day, not one per posting. Exchange rates are expanded to one row per currency and day of
+the data and joined by equality. Spark picks the joins from measured sizes.
+Conflicting rows for the same key are resolved deterministically: exact copies count
+once; a rate holds until the next begins, and the larger of two that begin on one day
+wins; of two balances of one account and day the larger wins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.plans.f101 import AMOUNT_TYPE, RUB_CODES
 from ledgerlake.schemas import DM_F101_ROUND_F
 
-BROADCAST_ROWS = 2_000_000  # largest dimension broadcast to every task
-RATE_HORIZON_DAYS = 3660  # longest span a single rate row is taken to cover
+#: Ledger account of rows whose account is not in the account table.
+UNKNOWN_ACCOUNT = "00000"
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` if it has at most ``max_rows`` rows (checked with a bounded
-    count), else ``df`` unchanged so the planner shuffles it."""
-    small = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if small else df
+def _versions(df: DataFrame, key: str, start: str, first_day: str | None = None) -> DataFrame:
+    """``df``, one row per key and start, with ``since`` and ``until``: a version holds
+    from its start to the day before the next begins. With ``first_day``, the first
+    version of each key also holds for all earlier days."""
+    order = Window.partitionBy(key).orderBy(start)
+    since = F.col(start)
+    if first_day:
+        since = F.when(F.lag(start).over(order).isNull(), F.least(F.col(start), F.lit(first_day).cast("date"))).otherwise(since)
+    return df.select("*", since.alias("since"), F.date_sub(F.lead(start).over(order), 1).alias("until"))
 
 
-def _in_force(day: Column, start: Column, end: Column) -> Column:
-    return (start <= day) & (end.isNull() | (day <= end))
+def _in_force(day: Column) -> Column:
+    return (F.col("since") <= day) & (F.col("until").isNull() | (day <= F.col("until")))
 
 
 def _rub_val(amount: Column, rub: Column, rate: Column) -> tuple[Column, Column]:
     zero = F.lit(0).cast(AMOUNT_TYPE)
     rub_part = F.when(rub, amount).otherwise(zero)
-    val_part = F.when(rub, zero).otherwise(amount * rate)
+    exact = amount.cast("decimal(24,8)") * rate.cast("decimal(13,6)")  # 38 digits hold the product
+    val_part = F.when(rub, zero).otherwise(exact)
     return rub_part, val_part
 
 
@@ -58,14 +61,20 @@ def _with_account(daily: DataFrame, accounts: DataFrame, rates: DataFrame) -> Da
     """Attach ledger account, rouble flag and day rate to ``(account_rk, day, ...)``;
     ``rates`` holds one row per currency and day."""
     acc = accounts.select(
-        "account_rk",
-        F.substring("account_number", 1, 5).alias("ledger_account"),
+        F.col("account_rk").alias("acc_rk"),
+        F.substring("account_number", 1, 5).alias("ledger"),
         F.col("currency_code").isin(list(RUB_CODES)).alias("rub"),
         "currency_rk",
-        F.col("data_actual_date").alias("acc_from"),
-        F.col("data_actual_end_date").alias("acc_to"),
-    ).dropDuplicates(["account_rk", "acc_from"])
-    joined = daily.join(acc, "account_rk").where(_in_force(F.col("day"), F.col("acc_from"), F.col("acc_to")))
+        "data_actual_date",
+    ).dropDuplicates(["acc_rk", "data_actual_date"])
+    acc = _versions(acc, "acc_rk", "data_actual_date", "0001-01-01")
+    joined = daily.join(acc, (F.col("account_rk") == F.col("acc_rk")) & _in_force(F.col("day")), "left")
+    joined = joined.select(
+        *daily.columns,
+        F.coalesce("ledger", F.lit(UNKNOWN_ACCOUNT)).alias("ledger_account"),
+        F.coalesce("rub", F.lit(True)).alias("rub"),
+        "currency_rk",
+    )
     joined = joined.join(
         rates,
         (joined["currency_rk"] == rates["rate_currency_rk"]) & (joined["day"] == rates["rate_day"]),
@@ -84,26 +93,20 @@ def compute_sheet(
     """The form 101 sheet from typed staging tables (see the module docstring)."""
     postings = postings.where(F.col("oper_date").isNotNull())
     balances = balances.where(F.col("on_date").isNotNull())
-    # One row per currency and day in force: a calendar-sized dimension joined by
-    # equality, not a range scan per row. Open or far-future ends are capped at
-    # RATE_HORIZON_DAYS after the rate's first day.
-    cap = F.date_add(F.col("data_actual_date"), RATE_HORIZON_DAYS)
-    end = F.least(F.coalesce(F.col("data_actual_end_date"), cap), cap)
-    rate_dim = (
+    # One row per currency and day of the data: a calendar-sized dimension joined by
+    # equality, not a range scan per row.
+    days = postings.select(F.col("oper_date").alias("day")).union(balances.select("on_date"))
+    first_day, last_day = days.agg(F.min("day"), F.max("day")).first()
+    by_start = (
         rates.where(F.col("reduced_cource").isNotNull() & F.col("data_actual_date").isNotNull())
-        .select(
-            "currency_rk",
-            F.explode(
-                F.sequence(F.col("data_actual_date"), F.greatest(end, F.col("data_actual_date")))
-            ).alias("day"),
-            "data_actual_date",
-            "reduced_cource",
-        )
-        .groupBy("currency_rk", "day")
-        .agg(F.max_by("reduced_cource", F.struct("data_actual_date", "reduced_cource")).alias("rate"))
-        .select(F.col("currency_rk").alias("rate_currency_rk"), F.col("day").alias("rate_day"), "rate")
+        .groupBy("currency_rk", "data_actual_date")
+        .agg(F.max("reduced_cource").alias("rate"))
+    )
+    held = _versions(by_start, "currency_rk", "data_actual_date", str(first_day) if first_day else None)
+    end = F.least(F.coalesce(F.col("until"), F.lit(last_day).cast("date")), F.lit(last_day).cast("date"))
+    rate_dim = held.where(F.col("since") <= end).select(
+        F.col("currency_rk").alias("rate_currency_rk"), F.explode(F.sequence("since", end)).alias("rate_day"), "rate"
     )
-    rate_dim = sized_broadcast(rate_dim)
 
     sides = F.explode(
         F.array(
@@ -152,20 +155,16 @@ def compute_sheet(
         closing, ["ledger_account", "from_date"], "full_outer"
     )
 
-    chart = sized_broadcast(
+    chart = _versions(
         ledger.select(
-            F.col("ledger_account").cast("string").alias("chart_account"),
-            "chapter",
-            "characteristic",
-            "start_date",
-            "end_date",
-        ).dropDuplicates(["chart_account", "start_date"])
+            F.col("ledger_account").cast("string").alias("chart_account"), "chapter", "characteristic", "start_date", "end_date"
+        ).dropDuplicates(["chart_account", "start_date"]),
+        "chart_account",
+        "start_date",
     )
+    open_then = F.col("end_date").isNull() | (F.col("from_date") <= F.col("end_date"))
     sheet = sheet.join(
-        chart,
-        (sheet["ledger_account"] == chart["chart_account"])
-        & _in_force(sheet["from_date"], chart["start_date"], chart["end_date"]),
-        "left",
+        chart, (F.col("ledger_account") == F.col("chart_account")) & _in_force(F.col("from_date")) & open_then, "left"
     )
 
     out = {"from_date": F.col("from_date"), "to_date": F.last_day("from_date")}

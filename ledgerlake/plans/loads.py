@@ -19,13 +19,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.catalog import new_work_dir, remove_own_dir
 from ledgerlake.functions.dates import DATE_FORMATS, best_format, fits_format_sql, with_date_parts
 from ledgerlake.functions.nulls import normalize_null_tokens
 from ledgerlake.operators.dates import apply_date_formats
 from ledgerlake.operators.infer import apply_types, infer_column_types
 from ledgerlake.operators.schema import conform
-from ledgerlake.operators.sinks import create_or_append, replace_with_staged, stage, table_exists
+from ledgerlake.operators.sinks import create_or_append, replace_rows, table_exists
 from ledgerlake.plans.extracts import LoadSpec, bind_text, require_clean
 from ledgerlake.sources.records import ExtractScan
 
@@ -79,7 +78,6 @@ def refresh_table(
     scan: ExtractScan,
     spec: LoadSpec,
     table: str,
-    work_dir: str | None = None,
     formats: Sequence[str] = DATE_FORMATS,
     skip_failed: bool = False,
 ) -> int:
@@ -93,13 +91,7 @@ def refresh_table(
     text = normalize_null_tokens(bind_text(records, columns), spec.null_tokens)
     date_columns = [c for c in spec.date_columns if c in columns]
     typed = prepare_typed(text, target, date_columns, formats)
-    staged_dir = work_dir or new_work_dir(spark, f"refresh-{spec.name}")
-    try:
-        rows = stage(typed, staged_dir)
-        replace_with_staged(spark, table, staged_dir)
-    finally:
-        remove_own_dir(spark, staged_dir)
-    return rows
+    return replace_rows(typed, table)
 
 
 def typed_records(scan: ExtractScan, spec: LoadSpec, formats: Sequence[str] = DATE_FORMATS) -> DataFrame:

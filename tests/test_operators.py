@@ -5,10 +5,12 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.dates import parse_dates_lenient
 from ledgerlake.operators.dates import normalize_date_columns
+from ledgerlake.operators.infer import infer_column_types
 from ledgerlake.operators.runlog import FAILED, RunLog, logged_run, runs, unfinished_runs
 from ledgerlake.operators.schema import conform, select_columns_by_type
-from ledgerlake.operators.sinks import append_rows, create_or_append, export_csv, truncate_table
+from ledgerlake.operators.sinks import append_rows, create_or_append, export_csv, full_refresh, truncate_table
 from ledgerlake.plans.extracts import SPECS, scan_files
 from ledgerlake.plans.loads import LoadError, refresh_table
 from ledgerlake.schemas import schema_of
@@ -120,3 +122,40 @@ def test_run_log(spark, layers):
     assert by_id["open"].end_time is None
     assert [r.status for r in by_id.values() if r.job == "export_data"] == [FAILED]
     assert [r.run_id for r in unfinished_runs(log.events()).collect()] == ["open"]
+
+
+@pytest.mark.parametrize("step", ["stage", "switch"])
+def test_stopped_refresh_keeps_all_old_rows(spark, layers, monkeypatch, step):
+    table = layers.table("rd", "product")
+    old, new = spark.range(5).select(F.col("id").alias("a")), spark.range(100, 103).select(F.col("id").alias("a"))
+    create_or_append(old, table)
+    with monkeypatch.context() as broken:
+        if step == "stage":
+            new_rows = new.select(F.when(F.col("a") > 101, F.raise_error(F.lit("bad value")).cast("bigint")).otherwise(F.col("a")).alias("a"))
+        else:
+            new_rows = new
+            broken.setattr("ledgerlake.operators.sinks.sql_text", lambda text: "' is no place")
+        with pytest.raises(Exception):
+            full_refresh(new_rows, table)
+    assert sorted(r["a"] for r in spark.table(table).collect()) == [0, 1, 2, 3, 4]
+    for _ in range(2):
+        assert full_refresh(new, table) == 3
+    append_rows(old.limit(1), table)
+    assert sorted(r["a"] for r in spark.table(table).collect()) == [0, 100, 101, 102]
+    assert full_refresh(spark.table(table).where("a > 100"), table) == 2
+
+
+def test_file_with_another_separator_changes_nothing(spark, layers, tmp_dir):
+    with open(f"{tmp_dir}/currency.csv", "w") as out:
+        out.write("currency_rk,currency_code\n1,643\n")
+    spec, table = SPECS["md_currency_d"], layers.table("ds", "md_currency_d")
+    create_or_append(spark.createDataFrame([(7,)], "currency_rk bigint").transform(lambda df: conform(df, spec.schema)), table)
+    with pytest.raises(Exception, match="no known column"):
+        refresh_table(spark, scan_files(spark, f"{tmp_dir}/currency.csv", spec.dialect), spec, table)
+    assert [r["currency_rk"] for r in spark.table(table).collect()] == [7]
+
+
+def test_line_break_after_a_value_is_part_of_it(spark):
+    df = spark.createDataFrame([("12\n", "2018-01-01\n"), ("12", "2018-01-01")], "n string, d string")
+    assert infer_column_types(df)["n"] == "string"
+    assert [r["d"] for r in df.select(parse_dates_lenient(F.col("d")).isNull().alias("d")).collect()] == [True, False]
