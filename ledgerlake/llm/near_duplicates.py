@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.catalog import staged
 from ledgerlake.llm.components import connected_components
+from ledgerlake.llm.screens import id_screen
 from ledgerlake.llm.words import RunHashes, mixed, plain_words, word_hashes
 
 #: Hash functions of a signature at most; more of them make fewer false candidates.
@@ -189,7 +190,8 @@ def _verified(docs, sets, clusters, threshold, gram_words, block_sets) -> DataFr
         found = [gram_set(text, gram_words) for text in texts]
         return pd.DataFrame({"key": [xxhash.xxh3_128_digest(g.tobytes()) for g in found], "grams": [g.view(np.int64) for g in found]})
 
-    read = docs.join(members, docs["doc"].eqNullSafe(members["doc"])).select(
+    members = staged(members, "members")
+    read = docs.where(id_screen(members, "doc")).join(members, docs["doc"].eqNullSafe(members["doc"])).select(
         "component", "node", "copies", "grams", "block", "n_blocks", "key", grams_of.asNondeterministic()("text").alias("own")
     )
     other = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("other")
@@ -206,8 +208,9 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) ->
     """``docs`` with one document of each class of similar ones, that with the smallest
     id. Of rows that repeat an id one stays; rows without an id all stay."""
     joined = staged(join_near_duplicates(docs, id_col, **options), "classes")
-    dropped = joined.where(F.col(id_col) != F.col("class_id")).select(F.col(id_col).alias("dropped")).distinct()
-    kept = docs.join(dropped, docs[id_col] == dropped["dropped"], "left_anti")
+    dropped = staged(joined.where(F.col(id_col) != F.col("class_id")).select(id_col).distinct(), "dropped")
+    maybe = id_screen(dropped, id_col)
+    kept = docs.where(~maybe).union(docs.where(maybe).join(dropped, id_col, "left_anti"))
     ids = joined.agg(F.count(id_col), F.count_distinct(id_col)).first()
     if ids[0] == ids[1]:
         return kept
