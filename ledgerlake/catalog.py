@@ -90,6 +90,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(conf), hpath, jvm
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, in one spelling."""
+    fs, hpath, _ = _fs(spark, path)
+    return fs.makeQualified(hpath).toString()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath, _ = _fs(spark, path)
     return bool(fs.exists(hpath))

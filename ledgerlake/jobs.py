@@ -122,6 +122,11 @@ def malformed_extract_records(spark: SparkSession, source_dir: str) -> DataFrame
     return raw.malformed_records(_lines(spark, source_dir))
 
 
+def failed_extract_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw extract files that scans and loads leave out, with the reason."""
+    return raw.failed_files(_lines(spark, source_dir))
+
+
 def deals_without_null_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """The deal extract with its missing-value markers turned into nulls."""
     return normalize_null_tokens(source_table(spark, source_dir, "deal_info"))

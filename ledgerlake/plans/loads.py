@@ -67,7 +67,10 @@ def prepare_typed(
 
 
 def try_cast_like_conform(col, data_type: T.DataType):
-    """The cast ``conform`` applies to text, with null where it would fail."""
+    """The cast ``conform`` applies to text, with null where it would fail. Dates must be
+    whole: the cast alone would read ``2018`` as its first day."""
+    if isinstance(data_type, T.DateType):
+        return F.when(col.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), col.try_cast(data_type))
     if isinstance(data_type, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
         return F.round(col.try_cast(T.DecimalType(38, 18)), 0).try_cast(data_type)
     return col.try_cast(data_type)

@@ -15,8 +15,8 @@ The scan is built for files of any size, one of which may hold most of the data:
   No window ever spans a whole file.
 * Records that fit on one line (a start line with an even number of quotes, nearly
   every record) are parsed where they are. Only the lines of multi-line records
-  are grouped and joined, and a quoted field left open for more than
-  ``max_record_lines`` lines fails its file instead of gathering the rest of it.
+  are grouped and joined, however many they are. A file with an odd number of quotes
+  ends inside a quoted field: it fails, and what follows that quote is not gathered.
 * Fields are cut by one regular expression per record; nothing leaves the JVM.
 """
 
@@ -31,7 +31,6 @@ from ledgerlake.catalog import materialize
 from ledgerlake.functions.codepages import UTF8, canonical_encoding, decode_bytes
 
 BLOCK_LINES = 1 << 16
-MAX_RECORD_LINES = 100_000
 
 RECORD_PROBLEMS = ("bad_bytes", "long_row", "short_row")
 
@@ -82,10 +81,10 @@ class ExtractScan:
     """The records of a set of extract files, and the files that failed.
 
     ``records``: file_name, record_no (1-based, header excluded), line_no (first
-    physical line), fields, header, bad (undecodable bytes), unterminated (a quote
-    left open past the record size limit), for every data record of every file.
-    ``failures``: file_name, reason, one row per failed file (a malformed header
-    line also fails its file through the records that carry it).
+    physical line), fields, header, bad (undecodable bytes), bad_header (the same in
+    the file's header), unterminated (a quote that the file never closes; the last
+    field then holds the rest of its first line only), for every data record of every
+    file. ``failures``: file_name, reason, one row per failed file.
     """
 
     records: DataFrame
@@ -134,21 +133,16 @@ class ExtractScan:
         )
 
     def checked_records(self) -> DataFrame:
-        """The records, failing at write time on the first malformed one (bad bytes,
-        more fields than the header, or an unterminated quote)."""
-        broken = F.col("bad") | F.col("unterminated") | (F.size("fields") > F.size("header"))
+        """The records, failing at write time on the first malformed one (bad bytes, also
+        in its header, more fields than the header, or an unterminated quote)."""
+        broken = F.col("bad") | F.col("bad_header") | F.col("unterminated") | (F.size("fields") > F.size("header"))
         message = F.concat(F.lit("malformed record in "), F.col("file_name"), F.lit(" at line "), F.col("line_no").cast("string"))
         return self.records.withColumn(
             "fields", F.when(broken, F.raise_error(message)).otherwise(F.col("fields"))
         )
 
 
-def scan_records(
-    lines: DataFrame,
-    dialect: Dialect,
-    block_lines: int = BLOCK_LINES,
-    max_record_lines: int = MAX_RECORD_LINES,
-) -> ExtractScan:
+def scan_records(lines: DataFrame, dialect: Dialect, block_lines: int = BLOCK_LINES) -> ExtractScan:
     """Parse ``(file_name, line_no, line)`` byte lines into CSV records."""
     text, bad = decode_bytes(F.col("line"), dialect.encoding)
     if dialect.encoding == UTF8:
@@ -194,6 +188,7 @@ def scan_records(
     )
     by_block = Window.partitionBy("file_name").orderBy("block")
     earlier = by_block.rowsBetween(Window.unboundedPreceding, -1)
+    whole_file = by_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     summary = summary.withColumn("off", F.coalesce(F.sum("bpar").over(earlier), F.lit(0)) % 2)
     summary = summary.withColumns(
         {
@@ -207,6 +202,8 @@ def scan_records(
         "off",
         F.max("blast").over(earlier).alias("prev_last"),
         F.coalesce(F.sum("bcnt").over(earlier), F.lit(0)).alias("prev_cnt"),
+        # The start of the record that an odd number of quotes leaves open.
+        F.when(F.sum("bpar").over(whole_file) % 2 == 1, F.max("blast").over(whole_file)).alias("open_start"),
     )
 
     off0 = F.col("off") == 0
@@ -222,6 +219,7 @@ def scan_records(
             "record_start"
         ),
         (F.col("prev_cnt") + F.when(off0, F.col("cnt0")).otherwise(F.col("cnt1"))).alias("ordinal"),
+        "open_start",
     )
 
     single_line = F.col("start") & (F.col("qpar") == 0)
@@ -234,37 +232,37 @@ def scan_records(
         F.lit(False).alias("unterminated"),
     )
 
-    # Lines of multi-line records: sized with a window on the record key, so the
-    # grouping that joins them needs no further shuffle, and an open quote that
-    # runs past max_record_lines is flagged instead of gathered.
-    per_record = Window.partitionBy("file_name", "record_start")
-    spanning = located.where(~single_line).withColumn("n_lines", F.count(F.lit(1)).over(per_record))
+    # Of a record left open only the first line is kept, and its quote closed, so that
+    # its fields can be counted.
+    left_open = F.coalesce(F.col("record_start") == F.col("open_start"), F.lit(False))
+    part = F.when(~left_open | (F.col("line_no") == F.col("record_start")), F.struct("line_no", "text"))
     joined_lines = (
-        spanning.groupBy("file_name", "record_start")
+        located.where(~single_line)
+        .groupBy("file_name", "record_start")
         .agg(
             F.min("ordinal").alias("ordinal"),
-            F.max("n_lines").alias("n_lines"),
-            F.array_sort(
-                F.collect_list(F.when(F.col("n_lines") <= max_record_lines, F.struct("line_no", "text")))
-            ).alias("parts"),
+            F.array_sort(F.collect_list(part)).alias("parts"),
             F.max("bad").alias("bad"),
+            F.max(left_open).alias("unterminated"),
         )
         .select(
             "file_name",
             "record_start",
             "ordinal",
-            F.when(
-                F.col("n_lines") <= max_record_lines,
+            F.concat(
                 F.regexp_replace(F.array_join(F.transform("parts", lambda p: p["text"]), "\n"), "\r$", ""),
+                F.when(F.col("unterminated"), F.lit('"')).otherwise(F.lit("")),
             ).alias("text"),
             "bad",
-            (F.col("n_lines") > max_record_lines).alias("unterminated"),
+            "unterminated",
         )
     )
 
     records = singles.unionByName(joined_lines).withColumn("fields", split_fields(F.col("text"), dialect.sep))
     headers = scanned.where(F.col("line_no") == 1).select(
-        "file_name", split_fields(F.regexp_replace("text", "\r$", ""), dialect.sep).alias("header")
+        "file_name",
+        split_fields(F.regexp_replace("text", "\r$", ""), dialect.sep).alias("header"),
+        F.col("bad").alias("bad_header"),
     )
     with_header = records.join(headers, "file_name")
 
@@ -288,6 +286,7 @@ def scan_records(
         "fields",
         "header",
         "bad",
+        "bad_header",
         "unterminated",
     )
     return ExtractScan(records=data, failures=failures)

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerlake.catalog import qualified
 from ledgerlake.functions.nulls import normalize_null_tokens
 from ledgerlake.operators.schema import conform
 from ledgerlake.plans.extracts import DEAL_INFO_SPEC, bind_text, require_clean
@@ -23,8 +24,13 @@ from ledgerlake.sources.records import scan_records
 
 
 def create_stream_target(spark: SparkSession, table: str, location: str) -> None:
-    """Create the deal table over ``location`` (read recursively) if missing."""
+    """Create the deal table over ``location`` (read recursively) if missing. A table
+    that reads another folder is refused, as it would never show the stream's rows."""
     if spark.catalog.tableExists(table):
+        described = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+        found = described.get("Location") or ""
+        if not found or qualified(spark, found) != qualified(spark, location):
+            raise ValueError(f"{table} reads {found or 'no folder'}, not the stream's folder {location}")
         return
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in DEAL_INFO.fields)
     spark.sql(

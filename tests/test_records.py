@@ -3,12 +3,13 @@
 import csv
 import io
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.codepages import high_table
-from ledgerlake.plans.extracts import scan_files
+from ledgerlake.plans.extracts import bind_text, scan_files
 from ledgerlake.sources.lines import read_lines
 from ledgerlake.sources.records import Dialect, scan_records
 
@@ -156,8 +157,29 @@ def test_matches_python_csv(spark, records):
 
 
 def test_open_quote_fails_its_file_without_gathering_it(spark):
-    data = b'a,b\n1,"never closed\n2,x\n3,y\n4,z'
+    data = b'a,b\n1,"never, closed\n2,x\n3,y\n4,z'
     lines = lines_frame(spark, {"open": data, "fine": b"a,b\n1,2"})
-    scan = scan_records(lines, Dialect(",", "utf-8"), max_record_lines=2)
+    scan = scan_records(lines, Dialect(",", "utf-8"), block_lines=2)
     assert {(r.file_name, r.reason) for r in scan.failures.collect()} == {("open", "unterminated_quote")}
     assert fields(scan) == [("fine", 1, 1, "a", "1"), ("fine", 1, 2, "b", "2")]
+    assert [r.fields for r in scan.records.where("unterminated").collect()] == [["1", "never, closed"]]
+
+
+def test_closed_record_of_any_length_is_kept(spark):
+    value = "\n".join(f"line {i}" for i in range(100_500))
+    scan = scan_records(lines_frame(spark, {"f": f'a,b\n1,"{value}"\n2,z'.encode()}), Dialect(",", "utf-8"))
+    assert scan.failures.count() == 0
+    assert [r.value for r in scan.fields().where("field_no = 2").orderBy("record_no").collect()] == [value, "z"]
+
+
+def test_undecodable_header_fails_a_load(spark):
+    scan = scan_records(lines_frame(spark, {"f": b"a,\x98\n1,2"}), Dialect(",", "cp1251"))
+    with pytest.raises(Exception, match="malformed record"):
+        scan.checked_records().collect()
+
+
+@pytest.mark.parametrize("header", [b"a;b", b"a,c", b"a,a", b"a,"])
+def test_foreign_headers_are_refused(spark, header):
+    scan = scan_records(lines_frame(spark, {"f": header + b"\n1,2"}), Dialect(",", "utf-8"))
+    with pytest.raises(Exception, match="in the header"):
+        bind_text(scan.records, ["a", "b"]).collect()
