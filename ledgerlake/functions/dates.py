@@ -132,7 +132,10 @@ def convert_stages(source: str, fmt: str, out: str) -> list[str]:
     order, _ = _check_format(fmt)
     pattern = _format_pattern(fmt).replace("\\", "\\\\")
     pos = {letter: i for i, letter in enumerate(order)}
-    piece = lambda i: f"get({out}, {i})"
+
+    def piece(i: int) -> str:
+        return f"get({out}, {i})"
+
     y, m, d = (f"try_cast({piece(pos[k])} AS INT)" for k in "YMD")
     hh, mi = f"coalesce(try_cast({piece(3)} AS INT), 0)", f"coalesce(try_cast({piece(4)} AS INT), 0)"
     sec = f"coalesce(try_cast(concat_ws('.', {piece(5)}, coalesce({piece(6)}, '0')) AS DECIMAL(8,6)), 0)"

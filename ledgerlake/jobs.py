@@ -18,11 +18,13 @@ from ledgerlake.functions.text import decimal_text, timestamp_text
 from ledgerlake.operators import runlog
 from ledgerlake.operators.dates import normalize_date_columns, profile_frame
 from ledgerlake.operators.infer import inferred_types_frame
+from ledgerlake.operators.references import check_reference
 from ledgerlake.operators.schema import conform, select_columns_by_type
-from ledgerlake.plans import f101, raw
-from ledgerlake.plans.extracts import STAGING_SPECS, LoadSpec
+from ledgerlake.plans import deals, f101, raw
+from ledgerlake.plans.extracts import SPECS, STAGING_SPECS, LoadSpec
 from ledgerlake.plans.f101_sheet import compute_sheet
 from ledgerlake.plans.loads import prepare_typed
+from ledgerlake.plans.turnovers import account_turnovers
 from ledgerlake.schemas import F101_AMOUNT_COLUMNS, schema_of
 from ledgerlake.sources.records import COMMA_CP1251, COMMA_UTF8, SEMICOLON_CP1252, SEMICOLON_UTF8
 
@@ -234,6 +236,44 @@ def f101_sheet(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def account_turnovers_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each account's daily debit and credit turnover, in its own currency and in roubles."""
+    names = ("ft_posting_f", "md_account_d", "md_exchange_rate_d")
+    return account_turnovers(*[typed_source(spark, source_dir, SPECS[name]) for name in names])
+
+
+def deal_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The appended deals without repeats, each version closed when the next begins."""
+    return deals.deal_history(source_table(spark, source_dir, "deal_info"))
+
+
+def monthly_deal_portfolio(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The deals in force at each month's end, per product: their number and total sum."""
+    return deals.deal_portfolio(source_table(spark, source_dir, "deal_info"), source_table(spark, source_dir, "product"))
+
+
+def warehouse_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many keys of each table find no parent row, one row per reference. Run before
+    reports, which lose or misplace what has no parent."""
+    found = [
+        check_reference(source_table(spark, source_dir, child), child, column, source_table(spark, source_dir, parent), parent_column)
+        for child, column, parent, parent_column in (
+            ("ft_posting_f", "credit_account_rk", "md_account_d", "account_rk"),
+            ("ft_posting_f", "debit_account_rk", "md_account_d", "account_rk"),
+            ("ft_balance_f", "account_rk", "md_account_d", "account_rk"),
+            ("deal_info", "account_rk", "md_account_d", "account_rk"),
+            ("ft_balance_f", "currency_rk", "md_currency_d", "currency_rk"),
+            ("md_account_d", "currency_rk", "md_currency_d", "currency_rk"),
+            ("md_exchange_rate_d", "currency_rk", "md_currency_d", "currency_rk"),
+            ("deal_info", "product_rk", "product", "product_rk"),
+        )
+    ]
+    numbers, chart = source_table(spark, source_dir, "md_account_d"), source_table(spark, source_dir, "md_ledger_account_s")
+    ledger_code = F.substring("account_number", 1, 5)
+    found.append(check_reference(numbers, "md_account_d", "account_number", chart, "ledger_account", ledger_code))
+    return _union(found)
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:

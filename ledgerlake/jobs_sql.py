@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from ledgerlake.functions.dates import DATE_FORMATS
 from ledgerlake.functions.nulls import NULL_TOKENS
+from ledgerlake.plans.extracts import SPECS
 from ledgerlake.schemas import F101_AMOUNT_COLUMNS, F101_MEASURES
 
 # Text columns of the raw extract tables, in table order.
@@ -48,7 +49,10 @@ def parse_in(col: str, fmt: str) -> str:
     digits = {"Y": "([0-9]{4})", "M": "([0-9]{1,2})", "D": "([0-9]{1,2})"}
     esc = "\\" + sep if sep in "./" else sep
     pattern = "^ *" + esc.join(digits[k] for k in order) + "( ([0-9]{2}):([0-9]{2}):([0-9]{2}(\\.[0-9]{1,6})?))? *$"
-    g = lambda i: f"regexp_extract({col}, {sql_text(pattern)}, {i})"
+
+    def g(i: int) -> str:
+        return f"regexp_extract({col}, {sql_text(pattern)}, {i})"
+
     pos = {k: order.index(k) + 1 for k in "YMD"}
     stamp = (
         f"{g(pos['Y'])} || '-' || lpad({g(pos['M'])}, 2, '0') || '-' || lpad({g(pos['D'])}, 2, '0') || ' ' || "
@@ -245,3 +249,94 @@ DEALS_DATES_NORMALIZED_SQL = _normalized(
 ACCOUNTS_DATES_COERCED_SQL = _normalized(
     "md_account_d", ACCOUNT_COLUMNS, EXTRACT_TEXT_COLUMNS["md_account_d"], EXTRACT_TEXT_COLUMNS["md_account_d"]
 )
+
+
+def _sql_type(data_type) -> str:
+    name = data_type.simpleString()
+    return {"bigint": "BIGINT", "string": "VARCHAR", "date": "DATE", "double": "DOUBLE"}.get(name, name.upper())
+
+
+def typed_extract_sql(name: str) -> str:
+    """The typed rows a refresh of extract ``name`` loads."""
+    spec = SPECS[name]
+    text = set(EXTRACT_TEXT_COLUMNS[name])
+    cleared = ", ".join(f"{no_marker(c)} AS {c}" if c in text else c for c in [f.name for f in spec.schema.fields])
+    counts = f"({format_counts(name, spec.date_columns, source='t')})"
+    out = []
+    for f in spec.schema.fields:
+        if f.name in spec.date_columns:
+            out.append(f"CAST({parse_with(f.name, best_format_case(counts, f.name))} AS DATE) AS {f.name}")
+        elif f.name in text:
+            out.append(f"CAST({f.name} AS {_sql_type(f.dataType)}) AS {f.name}")
+        else:
+            out.append(f.name)
+    return f"WITH t AS (SELECT {cleared} FROM {name}) SELECT {', '.join(out)} FROM t"
+
+
+def _reference_sql(child: str, column: str, parent: str, parent_column: str, key: str | None = None) -> str:
+    value = f"CAST({key or column} AS VARCHAR)"
+    orphan = f"{value} IS NOT NULL AND {value} NOT IN (SELECT CAST({parent_column} AS VARCHAR) FROM {parent} WHERE {parent_column} IS NOT NULL)"
+    return (
+        f"SELECT '{child}' AS table_name, '{column}' AS column_name, count(*) AS row_count, "
+        f"count(*) FILTER (WHERE {column} IS NULL) AS null_rows, count(*) FILTER (WHERE {orphan}) AS orphan_rows, "
+        f"count(DISTINCT {value}) FILTER (WHERE {orphan}) AS orphan_keys FROM {child}"
+    )
+
+
+WAREHOUSE_REFERENCES_SQL = "\nUNION ALL\n".join(
+    [
+        _reference_sql("ft_posting_f", "credit_account_rk", "md_account_d", "account_rk"),
+        _reference_sql("ft_posting_f", "debit_account_rk", "md_account_d", "account_rk"),
+        _reference_sql("ft_balance_f", "account_rk", "md_account_d", "account_rk"),
+        _reference_sql("deal_info", "account_rk", "md_account_d", "account_rk"),
+        _reference_sql("ft_balance_f", "currency_rk", "md_currency_d", "currency_rk"),
+        _reference_sql("md_account_d", "currency_rk", "md_currency_d", "currency_rk"),
+        _reference_sql("md_exchange_rate_d", "currency_rk", "md_currency_d", "currency_rk"),
+        _reference_sql("deal_info", "product_rk", "product", "product_rk"),
+        _reference_sql("md_account_d", "account_number", "md_ledger_account_s", "ledger_account", "left(account_number, 5)"),
+    ]
+)
+
+ACCOUNT_TURNOVERS_SQL = f"""
+WITH p AS ({typed_extract_sql("ft_posting_f")}), a AS ({typed_extract_sql("md_account_d")}),
+r AS (SELECT currency_rk, data_actual_date, max(reduced_cource) AS rate FROM ({typed_extract_sql("md_exchange_rate_d")})
+      WHERE reduced_cource IS NOT NULL GROUP BY ALL),
+t AS (
+  SELECT oper_date, account_rk, sum(d) AS d, sum(c) AS c FROM (
+    SELECT oper_date, debit_account_rk AS account_rk, debit_amount AS d, NULL AS c FROM p
+    UNION ALL SELECT oper_date, credit_account_rk, NULL, credit_amount FROM p)
+  WHERE oper_date IS NOT NULL GROUP BY ALL),
+v AS (
+  SELECT t.*, coalesce(
+    arg_max({{'k': currency_rk, 'code': currency_code}}, data_actual_date) FILTER (WHERE data_actual_date <= oper_date),
+    arg_min({{'k': currency_rk, 'code': currency_code}}, data_actual_date)) AS cur
+  FROM t LEFT JOIN a USING (account_rk) GROUP BY ALL),
+w AS (
+  SELECT oper_date, account_rk, d, c, cur.k AS currency_rk, CASE WHEN cur.code = '643' THEN 1 ELSE coalesce(
+    arg_max(rate, data_actual_date) FILTER (WHERE data_actual_date <= oper_date), arg_min(rate, data_actual_date)) END AS rate
+  FROM v LEFT JOIN r ON cur.k = r.currency_rk AND cur.code <> '643' GROUP BY oper_date, account_rk, d, c, cur)
+SELECT oper_date, account_rk, currency_rk, d AS debit_amount, c AS credit_amount,
+  CAST(d AS DECIMAL(20,2)) * CAST(rate AS DECIMAL(14,6)) AS debit_amount_rub,
+  CAST(c AS DECIMAL(20,2)) * CAST(rate AS DECIMAL(14,6)) AS credit_amount_rub
+FROM w"""
+
+_DEAL_HISTORY = "SELECT " + ", ".join(DEAL_COLUMNS[:-2]) + """, f AS effective_from_date,
+  coalesce((SELECT min(CAST(n.effective_from_date AS DATE)) FROM deal_info n
+            WHERE n.deal_rk = h.deal_rk AND CAST(n.effective_from_date AS DATE) > h.f) - 1, CAST(effective_to_date AS DATE))::DATE AS effective_to_date
+FROM (SELECT DISTINCT *, CAST(effective_from_date AS DATE) AS f FROM deal_info) h"""
+
+DEAL_HISTORY_SQL = _DEAL_HISTORY
+
+DEAL_PORTFOLIO_SQL = f"""
+WITH h AS ({_DEAL_HISTORY}),
+days AS (SELECT DISTINCT last_day(effective_from_date) AS report_date FROM h),
+held AS (
+  SELECT report_date, product_rk, CAST({no_marker("deal_sum")} AS DECIMAL(23,8)) AS amount,
+    row_number() OVER (PARTITION BY report_date, deal_rk
+      ORDER BY CAST({no_marker("deal_sum")} AS DECIMAL(23,8)) DESC NULLS LAST, product_rk) AS place
+  FROM days JOIN h ON report_date BETWEEN effective_from_date AND coalesce(effective_to_date, DATE '9999-12-31')),
+sums AS (SELECT report_date, product_rk, count(*) AS deals, sum(amount) AS deal_sum FROM held WHERE place = 1 GROUP BY ALL)
+SELECT report_date, s.product_rk, coalesce(
+    arg_max(product_name, CAST(effective_from_date AS DATE)) FILTER (WHERE CAST(effective_from_date AS DATE) <= report_date),
+    arg_min(product_name, CAST(effective_from_date AS DATE))) AS product_name, deals, deal_sum
+FROM sums s LEFT JOIN product p ON s.product_rk = p.product_rk GROUP BY report_date, s.product_rk, deals, deal_sum"""

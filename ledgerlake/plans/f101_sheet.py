@@ -24,31 +24,17 @@ wins; of two balances of one account and day the larger wins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.plans.f101 import AMOUNT_TYPE, RUB_CODES
+from ledgerlake.plans.f101 import RUB_CODES
+from ledgerlake.plans.turnovers import AMOUNT_TYPE, FIRST_DAY, daily_turnovers, in_force, rates_by_day, versions
 from ledgerlake.schemas import DM_F101_ROUND_F
 
 #: Ledger account of rows whose account is not in the account table.
 UNKNOWN_ACCOUNT = "00000"
 
 
-def _versions(df: DataFrame, key: str, start: str, first_day: str | None = None) -> DataFrame:
-    """``df``, one row per key and start, with ``since`` and ``until``: a version holds
-    from its start to the day before the next begins. With ``first_day``, the first
-    version of each key also holds for all earlier days."""
-    order = Window.partitionBy(key).orderBy(start)
-    since = F.col(start)
-    if first_day:
-        since = F.when(F.lag(start).over(order).isNull(), F.least(F.col(start), F.lit(first_day).cast("date"))).otherwise(since)
-    return df.select("*", since.alias("since"), F.date_sub(F.lead(start).over(order), 1).alias("until"))
-
-
-def _in_force(day: Column) -> Column:
-    return (F.col("since") <= day) & (F.col("until").isNull() | (day <= F.col("until")))
-
-
 def _rub_val(amount: Column, rub: Column, rate: Column) -> tuple[Column, Column]:
     zero = F.lit(0).cast(AMOUNT_TYPE)
     rub_part = F.when(rub, amount).otherwise(zero)
@@ -67,8 +53,8 @@ def _with_account(daily: DataFrame, accounts: DataFrame, rates: DataFrame) -> Da
         "currency_rk",
         "data_actual_date",
     ).dropDuplicates(["acc_rk", "data_actual_date"])
-    acc = _versions(acc, "acc_rk", "data_actual_date", "0001-01-01")
-    joined = daily.join(acc, (F.col("account_rk") == F.col("acc_rk")) & _in_force(F.col("day")), "left")
+    acc = versions(acc, "acc_rk", "data_actual_date", FIRST_DAY)
+    joined = daily.join(acc, (F.col("account_rk") == F.col("acc_rk")) & in_force(F.col("day")), "left")
     joined = joined.select(
         *daily.columns,
         F.coalesce("ledger", F.lit(UNKNOWN_ACCOUNT)).alias("ledger_account"),
@@ -91,37 +77,10 @@ def compute_sheet(
     ledger: DataFrame,
 ) -> DataFrame:
     """The form 101 sheet from typed staging tables (see the module docstring)."""
-    postings = postings.where(F.col("oper_date").isNotNull())
     balances = balances.where(F.col("on_date").isNotNull())
-    # One row per currency and day of the data: a calendar-sized dimension joined by
-    # equality, not a range scan per row.
     days = postings.select(F.col("oper_date").alias("day")).union(balances.select("on_date"))
-    first_day, last_day = days.agg(F.min("day"), F.max("day")).first()
-    by_start = (
-        rates.where(F.col("reduced_cource").isNotNull() & F.col("data_actual_date").isNotNull())
-        .groupBy("currency_rk", "data_actual_date")
-        .agg(F.max("reduced_cource").alias("rate"))
-    )
-    held = _versions(by_start, "currency_rk", "data_actual_date", str(first_day) if first_day else None)
-    end = F.least(F.coalesce(F.col("until"), F.lit(last_day).cast("date")), F.lit(last_day).cast("date"))
-    rate_dim = held.where(F.col("since") <= end).select(
-        F.col("currency_rk").alias("rate_currency_rk"), F.explode(F.sequence("since", end)).alias("rate_day"), "rate"
-    )
-
-    sides = F.explode(
-        F.array(
-            F.struct(F.col("debit_account_rk").alias("account_rk"), F.col("debit_amount").alias("deb"), F.lit(None).cast(AMOUNT_TYPE).alias("cre")),
-            F.struct(F.col("credit_account_rk").alias("account_rk"), F.lit(None).cast(AMOUNT_TYPE).alias("deb"), F.col("credit_amount").alias("cre")),
-        )
-    )
-    daily_turns = (
-        postings
-        .select(F.col("oper_date").alias("day"), sides.alias("s"))
-        .select("day", "s.*")
-        .groupBy("account_rk", "day")
-        .agg(F.sum("deb").alias("deb"), F.sum("cre").alias("cre"))
-    )
-    t = _with_account(daily_turns, accounts, rate_dim)
+    rate_dim = rates_by_day(rates, days)
+    t = _with_account(daily_turnovers(postings), accounts, rate_dim)
     deb_rub, deb_val = _rub_val(F.col("deb"), F.col("rub"), F.col("rate"))
     cre_rub, cre_val = _rub_val(F.col("cre"), F.col("rub"), F.col("rate"))
     turns = t.groupBy("ledger_account", F.trunc("day", "month").alias("from_date")).agg(
@@ -155,7 +114,7 @@ def compute_sheet(
         closing, ["ledger_account", "from_date"], "full_outer"
     )
 
-    chart = _versions(
+    chart = versions(
         ledger.select(
             F.col("ledger_account").cast("string").alias("chart_account"), "chapter", "characteristic", "start_date", "end_date"
         ).dropDuplicates(["chart_account", "start_date"]),
@@ -164,7 +123,7 @@ def compute_sheet(
     )
     open_then = F.col("end_date").isNull() | (F.col("from_date") <= F.col("end_date"))
     sheet = sheet.join(
-        chart, (F.col("ledger_account") == F.col("chart_account")) & _in_force(F.col("from_date")) & open_then, "left"
+        chart, (F.col("ledger_account") == F.col("chart_account")) & in_force(F.col("from_date")) & open_then, "left"
     )
 
     out = {"from_date": F.col("from_date"), "to_date": F.last_day("from_date")}

@@ -31,6 +31,10 @@ PAIRS = {
     "extract_date_columns": "EXTRACT_DATE_COLUMNS_SQL",
     "extract_column_types": "EXTRACT_TYPES_SQL",
     "deals_dates_normalized": "DEALS_DATES_NORMALIZED_SQL",
+    "account_turnovers_by_day": "ACCOUNT_TURNOVERS_SQL",
+    "deal_version_history": "DEAL_HISTORY_SQL",
+    "monthly_deal_portfolio": "DEAL_PORTFOLIO_SQL",
+    "warehouse_references": "WAREHOUSE_REFERENCES_SQL",
     "accounts_dates_coerced": "ACCOUNTS_DATES_COERCED_SQL",
 }
 
