@@ -49,10 +49,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def has_checkpoint_dir(spark: SparkSession) -> bool:
-    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
-
-
 def materialize(df):
     """``df`` written once to the checkpoint folder and read back, cutting its
     lineage so that several later branches share one computation. Without a
@@ -96,11 +92,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(hpath).toString()
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath, _ = _fs(spark, path)
-    return bool(fs.exists(hpath))
-
-
 def remove_own_dir(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created in the current run."""
     fs, hpath, _ = _fs(spark, path)

@@ -80,16 +80,3 @@ def to_latin1_stand_in(col: Column, encoding: str) -> Column:
     writer using ISO-8859-1 emits the code page's bytes."""
     latin1, target, _ = high_table(canonical_encoding(encoding))
     return F.translate(col, target, latin1)
-
-
-def decode_name(name: str, encoding: str) -> str:
-    """Decode a header name that was read as ISO-8859-1."""
-    enc = canonical_encoding(encoding)
-    if enc == UTF8:
-        return name
-    return name.encode("latin-1").decode(enc)
-
-
-def regex_literal(text: str) -> str:
-    """A Java regex fragment that matches ``text`` literally."""
-    return "\\Q" + text.replace("\\E", "\\E\\\\E\\Q") + "\\E"

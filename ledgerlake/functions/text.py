@@ -15,12 +15,14 @@ from pyspark.sql import types as T
 def decimal_text(col: Column) -> Column:
     """Plain text of a decimal: sign, integer digits, '.', fraction digits without
     trailing zeros but at least one (``0.0``, ``4521870093.25``, ``-5.0``)."""
-    plain = col.cast("string")
-    trimmed = F.regexp_replace(plain, r"(\.[0-9]*?)0+$", "$1")
-    return (
-        F.when(col.isNull(), F.lit(None).cast("string"))
-        .when(trimmed.contains("."), F.regexp_replace(trimmed, r"\.$", ".0"))
-        .otherwise(F.concat(trimmed, F.lit(".0")))
+    size = F.abs(col)
+    # A number from 1 to 2 never prints in scientific notation, whatever the session's mode.
+    fraction = F.regexp_replace(F.substring((size % 1 + 1).cast("string"), 3, 38), "0+$", "")
+    return F.concat(
+        F.when(col < 0, F.lit("-")).otherwise(F.lit("")),
+        F.floor(size).cast("string"),
+        F.lit("."),
+        F.when(fraction == "", F.lit("0")).otherwise(fraction),
     )
 
 

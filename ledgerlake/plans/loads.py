@@ -97,13 +97,6 @@ def refresh_table(
     return replace_rows(typed, table)
 
 
-def typed_records(scan: ExtractScan, spec: LoadSpec, formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
-    """The records of ``scan`` typed to ``spec`` without writing anything (for
-    reports that read extracts directly). Malformed files fail the plan."""
-    text = normalize_null_tokens(bind_text(require_clean(scan), spec.columns), spec.null_tokens)
-    return prepare_typed(text, spec.schema, spec.date_columns, formats)
-
-
 def append_records(
     spark: SparkSession,
     records: DataFrame,

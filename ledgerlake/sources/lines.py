@@ -49,8 +49,3 @@ def positioned_lines(text: DataFrame) -> DataFrame:
         (F.col("lines_before") + F.col("seq") - F.col("split_seq") + 1).alias("line_no"),
         "line",
     )
-
-
-def file_base_name(col):
-    """The last path component of a file path column."""
-    return F.regexp_extract(col, r"([^/]*)$", 1)
