@@ -128,7 +128,7 @@ def pseudonymized(text: Column, key: str) -> Column:
     between = F.split(text, _PATTERN, -1)
     names = F.transform(values, lambda value: pseudonym(value, key))
     woven = F.array_join(F.flatten(F.zip_with(between, names, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
-    found = F.when(text.rlike(r"\d"), F.struct(woven.alias("text"), F.size(values).alias("n_values")))
+    found = F.when(text.rlike("[0-9@]"), F.struct(woven.alias("text"), F.size(values).alias("n_values")))
     return F.coalesce(found, F.struct(text.alias("text"), F.lit(0).alias("n_values")))
 
 

@@ -132,6 +132,14 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert "Python" not in changed._jdf.queryExecution().executedPlan().toString()
 
 
+def test_address_in_text_without_digits(spark):
+    """The address is made up for the test."""
+    got = docs_of(spark, ["write to anna@example.org", "no value @ all"]).select(pseudonymized(F.col("text"), "k").alias("p"))
+    found, none = [r["p"] for r in got.collect()]
+    assert found["n_values"] == 1 and "anna" not in found["text"] and found["text"].endswith("@example.org")
+    assert tuple(none) == ("no value @ all", 0)
+
+
 def test_pseudonyms_never_meet(spark):
     numbers = spark.range(3000).select(F.format_string("%09d", F.col("id") * 7919).alias("text"))
     days = spark.range(3000).select(F.expr("date_format(date_add(date'1980-01-01', cast(id as int)), 'yyyy-MM-dd')").alias("text"))
