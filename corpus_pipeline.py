@@ -19,8 +19,9 @@ from ledgerlake.llm.pseudonyms import pseudonymize
 from ledgerlake.llm.samples import labelled_sample
 from ledgerlake.llm.toxicity import MAX_ROWS, toxicity_score, train_toxicity
 
-#: Documents are rejected from this probability of being toxic on. It is higher than for
-#: reports, as a wrong rejection loses a clean document.
+#: Documents are rejected above this probability of being toxic. It is higher than for
+#: reports, as a wrong rejection loses a clean document. A classifier that has learnt
+#: nothing gives just this probability, and so rejects none.
 REJECTION = 0.5
 
 
@@ -28,7 +29,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     """Rejects toxic documents; the classifier learns from a sample of the labelled ones."""
     labels = queries.table(spark, folder, "labels")
     weights = train_toxicity(labelled_sample(docs.select("doc_id", "text"), labels, "doc_id", MAX_ROWS))
-    return docs.where(toxicity_score(weights, F.col("text")) < REJECTION)
+    return docs.where(toxicity_score(weights, F.col("text")) <= REJECTION)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

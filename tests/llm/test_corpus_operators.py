@@ -148,3 +148,10 @@ def test_pipeline_keeps_clean_documents(spark, tmp_dir):
         assert kept.columns == docs.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == [*range(60), 82]
     assert corpus_pipeline.run(spark, tmp_dir).count() > 0
+
+
+@pytest.mark.parametrize("labels", [[], [(99, 1)], [(2, 1)]])
+def test_without_usable_labels_no_document_is_toxic(spark, tmp_dir, labels):
+    docs = spark.createDataFrame([(0, "a calm day"), (1, ""), (2, None)], "doc_id bigint, text string")
+    spark.createDataFrame(labels, "doc_id bigint, toxic int").write.parquet(f"{tmp_dir}/labels.parquet")
+    assert corpus_pipeline.without_toxic(spark, docs, tmp_dir).count() == 3
