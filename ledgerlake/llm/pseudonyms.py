@@ -10,12 +10,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Countries by the length of their IBANs.
+_IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _spaced_iban(length: int, countries: str) -> str:
+    """IBANs in groups of four. Only the country tells where one ends before more capitals."""
+    groups, rest = divmod(length - 4, 4)
+    return rf"(?:{countries.replace(' ', '|')})\d\d(?: [A-Z0-9]{{4}}){{{groups}}}" + (f" [A-Z0-9]{{{rest}}}" if rest else "")
+
+
 #: Formats that are looked for, in order of preference.
 PATTERNS = (
     r"[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",  # e-mail addresses
     r"(?<![\w.])\d{4}-\d\d-\d\d(?![\w-])|(?<![\w.])\d\d[./]\d\d[./]\d{4}(?!\w)",  # dates
     r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)",  # IPv4 addresses
     r"(?<!\w)(?=[0-9a-f]*[a-f])(?=[0-9a-f]*\d)[0-9a-f]{32,}(?!\w)|(?<!\w)(?=[0-9A-F]*[A-F])(?=[0-9A-F]*\d)[0-9A-F]{32,}(?!\w)",  # keys
+    rf"(?<!\w)(?=[A-Z]{{2}}\d\d)(?:[A-Z]{{2}}\d\d[A-Z0-9]{{11,30}}|{'|'.join(_spaced_iban(*c) for c in _IBAN_COUNTRIES.items())})(?!\w)",
     r"(?<!\w)(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)",  # telephone numbers
     r"(?<!\w)\+?\d(?:[ -]?\d){8,18}(?!\w)",  # card, account and other numbers of 9 to 19 digits
 )
@@ -24,6 +40,8 @@ _DATES = {r"^\d{4}-": "yyyy-MM-dd", r"^\d\d\.": "dd.MM.yyyy", r"^\d\d/": "dd/MM/
 _ROUNDS = 8
 #: Dates keep their era of 250 * 292 days, almost two centuries, counted from 1900.
 _DAYS = 250, 292
+#: Two moves in five miss the days above 12, so that this many in a row never do.
+_MOST_MOVES = 60
 
 
 def _digest(key: str, *parts: Column) -> Column:
@@ -70,15 +88,28 @@ def _permuted_number(value: Column, key: str, high: int, low: int) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(3)), start, turn, lambda s: s["a"] * low + s["b"])
 
 
+def _moved_day(day: Column, key: str) -> Column:
+    size, origin = _DAYS[0] * _DAYS[1], F.lit("1900-01-01").cast("date")
+    days = F.date_diff(day, origin)
+    place = F.pmod(days, F.lit(size))
+    return F.date_add(origin, (days - place + _permuted_number(place, key, *_DAYS)).cast("int"))
+
+
 def _date(value: Column, key: str) -> Column:
-    """A date in the same notation; null if the value is no date of the calendar."""
-    out, size, origin = F.lit(None).cast("string"), _DAYS[0] * _DAYS[1], F.lit("1900-01-01").cast("date")
+    """A date in the same notation; null if the value is no date of the calendar. Dates
+    with slashes are read month first if they are none with the day first."""
+    out = F.lit(None).cast("string")
     for pattern, notation in _DATES.items():
-        days = F.date_diff(F.try_to_timestamp(value, F.lit(notation)).cast("date"), origin)
-        place = F.pmod(days, F.lit(size))
-        moved = F.date_add(origin, (days - place + _permuted_number(place, key, *_DAYS)).cast("int"))
+        moved = _moved_day(F.try_to_timestamp(value, F.lit(notation)).cast("date"), key)
         out = F.when(value.rlike(pattern), F.date_format(moved, notation)).otherwise(out)
-    return out
+    month_first = F.try_to_timestamp(value, F.lit("MM/dd/yyyy")).cast("date")
+
+    def onward(day: Column, turn: Column) -> Column:
+        """Moves on until the day is above 12 again, so that no day-first date is met."""
+        return F.when((turn > 1) & (F.dayofmonth(day) > 12), day).otherwise(_moved_day(day, key))
+
+    moved = F.aggregate(F.sequence(F.lit(1), F.lit(_MOST_MOVES)), month_first, onward)
+    return F.coalesce(out, F.when(value.rlike(r"^\d\d/\d\d/"), F.date_format(moved, "MM/dd/yyyy")))
 
 
 def _address(value: Column, key: str) -> Column:
@@ -106,29 +137,58 @@ def _number(value: Column, key: str) -> Column:
     return F.when(_luhn_digit(payload) == last, F.concat(moved, _luhn_digit(moved))).otherwise(_permuted_text(value, key))
 
 
+def _iban_check(country: Column, account: Column) -> Column:
+    """The two check digits of an IBAN, by the remainder modulo 97."""
+    chars = F.split(F.concat(F.regexp_replace(account, " ", ""), country, F.lit("00")), "")
+
+    def add(total: Column, char: Column) -> Column:
+        code = F.ascii(char)
+        return F.when(code < 65, total * 10 + code - 48).otherwise(total * 100 + code - 55) % 97
+
+    return F.lpad((98 - F.aggregate(chars, F.lit(0), add)).cast("string"), 2, "0")
+
+
+def _iban(value: Column, key: str) -> Column:
+    """An IBAN of the same country that passes the check. Of those that fail it, ones in
+    groups with nine digits or more are taken for mistyped; others give null."""
+    country, account = F.substring(value, 1, 2), F.substring(value, F.lit(5), F.length(value))
+    moved = _permuted_text(account, key + "|iban")
+    valid = F.concat(country, _iban_check(country, moved), moved)
+    return F.when(_iban_check(country, account) == F.substring(value, 3, 2), valid).when(
+        value.rlike(r" (?:[A-Z ]*\d){9}"), _permuted_text(value, key)
+    )
+
+
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one value in any of the formats; the value itself if it is not
-    valid in its format, such as a 31st of February."""
+    """The pseudonym of one value in any of the formats; null if it is not valid in its
+    format, such as a 31st of February."""
     at = F.instr(value, "@")
     email = F.concat(_permuted_text(F.substring(value, F.lit(1), at - 1), key), F.substring(value, at, F.length(value)))
-    return F.coalesce(
+    return (
         F.when(at > 0, email)
         .when(value.rlike(r"^\d{4}-\d\d-\d\d$|^\d\d[./]\d\d[./]\d{4}$"), _date(value, key))
         .when(value.rlike(r"^\d+\.\d+\.\d+\.\d+$"), _address(value, key))
         .when(value.rlike(r"^[0-9 -]+$"), _number(value, key))
         .when(value.rlike("^[0-9a-fA-F]{32,}$"), _permuted_text(value, key, "f"))
-        .otherwise(_permuted_text(value, key)),
-        value,
+        .when(value.rlike(r"^[A-Z]{2}\d\d"), _iban(value, key))
+        .otherwise(_permuted_text(value, key))
     )
 
 
 def pseudonymized(text: Column, key: str) -> Column:
-    """A struct of ``text`` with all values replaced, and their number ``n_values``."""
+    """A struct of ``text`` with all values replaced, and their number ``n_values``. What
+    only looks like a value stays and does not count."""
     values = F.regexp_extract_all(text, F.lit(_PATTERN), F.lit(0))
     between = F.split(text, _PATTERN, -1)
-    names = F.transform(values, lambda value: pseudonym(value, key))
-    woven = F.array_join(F.flatten(F.zip_with(between, names, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
-    found = F.when(text.rlike("[0-9@]"), F.struct(woven.alias("text"), F.size(values).alias("n_values")))
+    names = F.transform(values, lambda value: F.struct(value.alias("old"), pseudonym(value, key).alias("new")))
+
+    def woven(names: Column) -> Column:
+        parts = F.zip_with(between, names, lambda a, b: F.array(a, F.coalesce(b["new"], b["old"], F.lit(""))))
+        replaced = F.filter(names, lambda name: name["new"].isNotNull())
+        return F.struct(F.array_join(F.flatten(parts), "").alias("text"), F.size(replaced).alias("n_values"))
+
+    # One element, so that the names are made once for both fields.
+    found = F.when(text.rlike("[0-9@]"), F.transform(F.array(names), woven)[0])
     return F.coalesce(found, F.struct(text.alias("text"), F.lit(0).alias("n_values")))
 
 

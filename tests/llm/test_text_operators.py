@@ -140,6 +140,25 @@ def test_address_in_text_without_digits(spark):
     assert tuple(none) == ("no value @ all", 0)
 
 
+def test_ibans_and_month_first_dates(spark):
+    """All values are made up for the test or published as examples."""
+    ibans = ["DE89370400440532013000", "GB29 NWBK 6016 1331 9268 19", "AT61 1904 3002 3457 3201", "NO9386011117947"]
+    mistyped = "DE88 3704 0044 0532 0130 00"
+    texts = [f"pay {v} THEN WAIT" for v in [*ibans, mistyped]] + ["born 12/25/1980", "born 02/31/1980", "part AB12CDEFGHIJKLMN"]
+    got = [r["p"] for r in docs_of(spark, texts).orderBy("doc_id").select(pseudonymized(F.col("text"), "k").alias("p")).collect()]
+    assert [r["n_values"] for r in got] == [1] * 6 + [0, 0]
+    assert [r["text"] for r in got[6:]] == texts[6:]
+    for iban, row in zip(ibans, got):
+        new = row["text"][4:-10]
+        assert new[:2] == iban[:2] and new[4:] != iban[4:] and row["text"].endswith(" THEN WAIT")
+        assert [c == " " for c in new] == [c == " " for c in iban]
+        plain = new.replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+    assert "0532" not in got[4]["text"]
+    month, day, year = map(int, got[5]["text"][5:].split("/"))
+    assert (month, day, year) != (12, 25, 1980) and month <= 12 < day
+
+
 def test_pseudonyms_never_meet(spark):
     numbers = spark.range(3000).select(F.format_string("%09d", F.col("id") * 7919).alias("text"))
     days = spark.range(3000).select(F.expr("date_format(date_add(date'1980-01-01', cast(id as int)), 'yyyy-MM-dd')").alias("text"))
