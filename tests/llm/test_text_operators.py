@@ -110,6 +110,28 @@ def test_main_text(spark):
     assert got[1:5] == ["", "", "", "plain text"] and got[6].count("word") == 20_000
 
 
+def test_main_text_in_wrappers_named_like_frames():
+    long = "It was the first day of the year and all of the shops on the street were closed. " * 2
+    whole = " ".join(long.split())
+    comments = f"<div class=comments><article class=comment><p>{long * 3}</article></div>"
+    article = f"<article><h1>A</h1><p>{long}</article>"
+    aside = f"<div class=sidebar><p>{long}</div><footer>{long}</footer>"
+    for page in (
+        f"<body class='no-sidebar'>{article}{aside}",
+        f"<html><head><title>T</title><body>{article}{aside}",
+        f"<title>T</title>{article}{aside}",
+        f"<body><div class='has-sidebar'>{article}{aside}</div><div class=comments><p>{long}</div>",
+        f"<body><main><div class='has-sidebar'>{article}{aside}</div></main>",
+        f"<body><form><div class='has-sidebar'>{article}{aside}</div></form>",
+        f"<body><form><div><h1>A</h1><p>{long}</div><nav>{long}</nav></form>",
+        f"<body><article><div class='has-sidebar'><h1>A</h1><p>{long}</div></article>{comments}",
+        f"<body><article><h1>A</h1><p>{long}{comments}</article>",
+    ):
+        assert main_text(page) == f"A\n{whole}", page
+    assert main_text("<div class='has-sidebar'><article><p>Short.</article></div>") == "Short."
+    assert main_text("<div>" * 50_000 + "<form>" + long) == whole
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     """All values are made up for the test."""
     values = ["4111 1111 1111 1111", "2018-02-28", "24.12.1999", "10.0.200.7", "+1 (017) 555-7713", "jo.b7@mail.example.com", "0" * 31 + "a"]
