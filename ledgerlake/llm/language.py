@@ -8,10 +8,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Most words and n-grams that a model keeps, the most frequent first.
+from ledgerlake.catalog import staged
+
+#: Words and n-grams that a model keeps of each language, about, the most frequent first.
 MAX_WORDS, MAX_GRAMS = 50_000, 50_000
 LONGEST_GRAM = 5
 #: Distinct counts that a task holds before it passes them on.
@@ -60,34 +63,48 @@ def _count_grams(counter: Counter, word: str, n: int) -> None:
             counter[gram] += n
 
 
+class _Shares:
+    """Smoothed log shares of each token among its language's tokens of its kind. Only the
+    languages that have a token are stored with it, so many languages take little room."""
+
+    def __init__(self, counts: pd.DataFrame, languages: list[str]):
+        counts = counts.sort_values("token", kind="stable")
+        self.tokens = counts["token"].to_numpy(np.int64)
+        self.langs = pd.Categorical(counts["lang"], categories=languages).codes.astype(np.int64)
+        self.gains = np.log(2 * counts["n"].to_numpy(np.float64) + 1)
+        self.absent: dict[int, np.ndarray] = {}
+        for kind, rows in counts.groupby("kind"):
+            total = rows.groupby("lang")["n"].sum().reindex(languages, fill_value=0) + 0.5 * rows["token"].nunique()
+            self.absent[kind] = np.log(0.5 / total.to_numpy(np.float64))
+
+    def mean(self, tokens: list[str], kind: int) -> np.ndarray | None:
+        """The mean log shares of the known ones of ``tokens``; None if none is known."""
+        keys = np.array([xxhash.xxh64_intdigest(token.encode(), 42) for token in tokens], np.uint64).view(np.int64)
+        first, end = np.searchsorted(self.tokens, keys), np.searchsorted(self.tokens, keys, side="right")
+        known = np.count_nonzero(end > first)
+        if not known:
+            return None
+        rows = np.concatenate([np.arange(a, b) for a, b in zip(first, end)])
+        absent = self.absent[kind]
+        return absent + np.bincount(self.langs[rows], self.gains[rows], len(absent)) / known
+
+
 class LanguageModel:
     """Log frequencies per language of frequent words and n-grams."""
 
-    def __init__(self, words: pd.DataFrame, grams: pd.DataFrame):
-        self.languages = sorted(set(words["lang"]))
-        self.words = self._table(words, lambda token: 0)
-        self.grams = self._table(grams, len)
+    def __init__(self, languages: list[str], words: pd.DataFrame, grams: pd.DataFrame):
+        self.languages = sorted(languages)
+        self.words, self.grams = _Shares(words.assign(kind=0), self.languages), _Shares(grams, self.languages)
         self.seen: dict[str, np.ndarray] = {}
 
-    def _table(self, counts: pd.DataFrame, kind) -> dict[str, np.ndarray]:
-        """Smoothed log shares of each token among its language's tokens of its kind."""
-        if counts.empty:
-            return {}
-        wide = counts.pivot_table(index="token", columns="lang", values="n", aggfunc="sum", fill_value=0)
-        wide = wide.reindex(columns=self.languages, fill_value=0) + 0.5
-        totals = wide.groupby([kind(token) for token in wide.index]).transform("sum")
-        return dict(zip(wide.index, np.log(wide / totals).to_numpy()))
-
     def word_score(self, word: str) -> np.ndarray:
         """The word's log frequencies, or the mean of those of its longest known n-grams."""
-        known = self.words.get(word)
-        if known is not None:
-            return known
+        found = self.words.mean([word], 0)
         for size in range(min(LONGEST_GRAM, len(word) + 2), 0, -1):
-            found = [self.grams[g] for g in word_grams(word, size) if g in self.grams]
-            if found:
-                return np.mean(found, axis=0)
-        return np.zeros(len(self.languages))
+            if found is not None:
+                return found
+            found = self.grams.mean(word_grams(word, size), size)
+        return np.zeros(len(self.languages)) if found is None else found
 
     def predict(self, text: str | None) -> tuple[str, float]:
         words = letter_words(text)
@@ -109,13 +126,15 @@ def train_languages(
     labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", max_words: int = MAX_WORDS, max_grams: int = MAX_GRAMS
 ) -> LanguageModel:
     """A model of all rows with a text and a language. Every word is counted; the model
-    keeps the ``max_words`` most frequent words and ``max_grams`` n-grams, which bounds
-    what is broadcast. Without any rows it knows no language."""
+    keeps about the ``max_words`` most frequent words and ``max_grams`` n-grams of each
+    language, so that rare languages keep theirs beside large ones. It knows every language
+    with a word, and without any rows none."""
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
     schema = "lang string, token string, n bigint"
-    words = _added_up(rows.mapInPandas(_summed(_count_words), schema))
-    grams = _added_up(words.mapInPandas(_summed(_count_grams), schema))
-    return LanguageModel(_most_frequent(words, max_words), _most_frequent(grams, max_grams))
+    words = staged(_added_up(rows.mapInPandas(_summed(_count_words), schema)), "words")
+    grams = staged(_added_up(words.mapInPandas(_summed(_count_grams), schema)), "grams")
+    languages = [row["lang"] for row in words.select("lang").distinct().collect()]
+    return LanguageModel(languages, _most_frequent(words, max_words), _most_frequent(grams, max_grams))
 
 
 def _added_up(counts: DataFrame) -> DataFrame:
@@ -123,9 +142,23 @@ def _added_up(counts: DataFrame) -> DataFrame:
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> pd.DataFrame:
-    per_token = counts.groupBy("token").agg(F.sum("n").alias("total"), F.collect_list(F.struct("lang", "n")).alias("by"))
-    top = per_token.orderBy(F.desc("total"), "token").limit(limit)
-    return top.select("token", F.explode("by").alias("b")).select("token", "b.*").toPandas()
+    """The counts in all languages of the tokens that are among the ``limit`` most frequent
+    of one, with tokens as hashes. How many tokens have each frequency tells the lowest one
+    that still has room; of its tokens a share is picked by hash, so none are sorted."""
+    sizes = counts.groupBy("lang", "n").agg(F.count("*").alias("size"))
+    above = F.sum("size").over(Window.partitionBy("lang").orderBy(F.desc("n"))) - F.col("size")
+    last = sizes.withColumn("above", above).where(F.col("above") < limit).groupBy("lang").agg(F.min(F.struct("n", "size", "above")).alias("last"))
+    token = F.xxhash64("token")
+    picked = (F.col("n") > F.col("last.n")) | (
+        (F.col("n") == F.col("last.n")) & (F.pmod(token, F.col("last.size")) < limit - F.col("last.above"))
+    )
+    per_token = (
+        counts.join(F.broadcast(last), "lang")
+        .groupBy("token")
+        .agg(F.bool_or(picked).alias("kept"), F.collect_list(F.struct("lang", "n")).alias("by"))
+        .where("kept")
+    )
+    return per_token.select(token.alias("token"), F.length("token").alias("kind"), F.explode("by").alias("b")).select("token", "kind", "b.*").toPandas()
 
 
 def predicted_language(model: LanguageModel, text: Column) -> Column:

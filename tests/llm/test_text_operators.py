@@ -94,6 +94,16 @@ def test_languages(spark):
     assert train_languages(spark.createDataFrame([], "lang string, text string")).predict("the") == ("und", 0.0)
 
 
+def test_rare_language_beside_a_large_one(spark):
+    """Made-up words stand for a language with a large vocabulary."""
+    large = " ".join(f"{a}{b}{c}ing" for a in "bcdfghkl" for b in "aeiou" for c in "mnprst")
+    rows = [("en", large)] * 20 + [("fi", "yö työ hyvää päivää")]
+    model = train_languages(spark.createDataFrame(rows, "lang string, text string"), max_words=50, max_grams=50)
+    assert model.languages == ["en", "fi"]
+    assert [model.predict(text)[0] for text in ("hyvää yö", "päivä", large)] == ["fi", "fi", "en"]
+    assert len(model.words.tokens) < 100
+
+
 def test_main_text(spark):
     long = "It was the first day of the year and all of the shops on the street were closed. " * 2
     page = f"""<html><head><title>T</title><script>var a = "<p>x</p>";</script></head><body>
