@@ -6,11 +6,13 @@ once and the longest common extension of two positions is found by binary search
 
 A fingerprint keeps the hashes of a text's beginnings and endings at lengths that grow
 by an eighth. Two fingerprints tell by the same binary search how far their texts agree
-from either end.
+from either end. It also keeps the hashes of all spans between cuts that the text itself
+chooses, about a hundred characters apart, so that equal passages are found anywhere.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,16 +22,20 @@ from pyspark.sql import functions as F
 
 _PRIMES = (2_147_483_647, 2_147_483_629)
 _BASES = (911_382_323, 972_663_749)
+_INVERSES = tuple(pow(base, -1, prime) for base, prime in zip(_BASES, _PRIMES))
 _powers: dict[int, np.ndarray] = {}
+#: A text is cut before runs of so many characters whose hash is a multiple of the second
+#: number, but not right after another such run; and within spans of the last size.
+_CUT_RUN, _CUT_EVERY, _CUT_APART, _LONGEST_SPAN = 16, 64, 32, 0xFFF
 #: Rows of one block of the id order, about.
 BLOCK_ROWS = 100_000
 
 
-def _power_table(which: int, n: int) -> np.ndarray:
-    table = _powers.get(which, np.ones(1, np.int64))
+def _power_table(which: int, n: int, bases: tuple[int, ...] = _BASES) -> np.ndarray:
+    table = _powers.get(bases[which], np.ones(1, np.int64))
     while len(table) < n:
-        table = np.concatenate([table, table * pow(_BASES[which], len(table), _PRIMES[which]) % _PRIMES[which]])
-    _powers[which] = table
+        table = np.concatenate([table, table * pow(bases[which], len(table), _PRIMES[which]) % _PRIMES[which]])
+    _powers[bases[which]] = table
     return table
 
 
@@ -72,12 +78,34 @@ def _lengths(size: int) -> list[int]:
     return lengths
 
 
-_INVERSES = tuple(pow(base, -1, prime) for base, prime in zip(_BASES, _PRIMES))
+def _span_codes(hashes: PrefixHashes) -> str:
+    """Three hex digits for the length and five for the hash of each span between cuts."""
+    n, sums, prime = hashes.size, hashes.sums[0], _PRIMES[0]
+    inverses = _power_table(0, n + 1, _INVERSES)
+    runs = max(0, n - _CUT_RUN + 1)
+    found = (sums[n - runs + 1 :] - sums[:runs]) % prime * inverses[:runs] % prime if runs else np.empty(0, np.int64)
+    cuts = np.flatnonzero(found % _CUT_EVERY == 0)
+    cuts = [0, *cuts[np.diff(cuts, prepend=-_CUT_APART) >= _CUT_APART].tolist(), n]
+    edges = np.array([at for start, end in zip(cuts, cuts[1:]) for at in range(start, end, _LONGEST_SPAN)] + [n], np.int64)
+    start, end = edges[:-1], edges[1:]
+    codes = (sums[end] - sums[start]) % prime * inverses[start] % prime & 0xFFFFF
+    return "".join(f"{code:08x}" for code in ((end - start) << 20 | codes).tolist())
+
+
+def _spans_between(codes: str, start: int, end: int) -> Counter:
+    """The codes of the spans that lie within ``[start, end)``, with their numbers."""
+    found, at = Counter(), 0
+    for i in range(0, len(codes), 8):
+        size = int(codes[i : i + 3], 16)
+        if start <= at and at + size <= end:
+            found[codes[i : i + 8]] += 1
+        at += size
+    return found
 
 
 def fingerprint(text: str) -> str:
-    """The size in hex, the hash of the whole text, then four hex digits for each
-    beginning and each ending. Equal texts have equal fingerprints."""
+    """The size in hex, the hash of the whole text, four hex digits for each beginning and
+    each ending, then eight for each span between cuts. Equal texts have equal fingerprints."""
     hashes = PrefixHashes(text)
     n, lengths = hashes.size, np.array(_lengths(hashes.size), np.int64)
     whole = hashes.sums[0][n] << 31 ^ hashes.sums[1][n]
@@ -88,17 +116,17 @@ def fingerprint(text: str) -> str:
         inverse = np.array([pow(_INVERSES[which], int(s), prime) for s in start], np.int64)
         tails ^= ((sums[n] - sums[start]) % prime * inverse % prime) >> 8 * which
     codes = "".join(f"{code & 0xFFFF:04x}" for code in [*heads.tolist(), *tails.tolist()])
-    return f"{n:x}-{int(whole):016x}-{codes}"
+    return f"{n:x}-{int(whole):016x}-{codes}-{_span_codes(hashes)}"
 
 
 def likeness(one: str, other: str) -> float:
-    """How much of the longer text the two share at its beginning and end, 0 to 1, as far
-    as the fingerprints tell; 1 for equal ones."""
+    """How much of the longer text the two share at its beginning and end and in spans
+    between them, 0 to 1, as far as the fingerprints tell; 1 for equal ones."""
     if one == other:
         return 1.0
-    (n, _, codes), (m, _, others) = one.split("-"), other.split("-")
+    (n, _, codes, spans), (m, _, others, other_spans) = one.split("-"), other.split("-")
     n, m = int(n, 16), int(m, 16)
-    lengths, shared = _lengths(min(n, m)), 0
+    lengths, ends = _lengths(min(n, m)), []
     for at, other_at in ((0, 0), (len(codes) // 2, len(others) // 2)):
         low, high = 0, len(lengths)
         while low < high:
@@ -106,7 +134,10 @@ def likeness(one: str, other: str) -> float:
             i = 4 * (middle - 1)
             same = codes[at + i : at + i + 4] == others[other_at + i : other_at + i + 4]
             low, high = (middle, high) if same else (low, middle - 1)
-        shared += lengths[low - 1] if low else 0
+        ends.append(lengths[low - 1] if low else 0)
+    head, tail = ends
+    both = _spans_between(spans, head, n - tail) & _spans_between(other_spans, head, m - tail)
+    shared = head + tail + sum(int(code[:3], 16) * count for code, count in both.items())
     return min(shared, n, m) / max(n, m, 1)
 
 

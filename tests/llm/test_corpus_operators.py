@@ -119,6 +119,14 @@ def test_prefix_hashes_and_likeness():
     assert likeness(fingerprint(text), fingerprint(text[::-1] + "!")) < 0.01
 
 
+def test_likeness_counts_the_middle():
+    text = "".join(random.Random(6).choices("abcdefgh ", k=20_000))
+    assert likeness(fingerprint("X" + text[1:-1] + "X"), fingerprint(text)) > 0.95
+    edited = "Y".join(text[i : i + 2000] for i in range(0, len(text), 2000))
+    assert 0.85 < likeness(fingerprint("Y" + edited + "Y"), fingerprint(text)) < 1
+    assert len(fingerprint("long " * 40_000)) < 2000
+
+
 def test_next_documents(spark):
     texts = ["a", "bé", None, "", "long " * 40_000, "f"]
     docs = docs_of(spark, texts).repartition(3)
