@@ -1,4 +1,4 @@
-"""Removes passages that a document repeats from an earlier one, with suffix trees.
+"""Removes passages that a document repeats from an earlier one, by sorted suffixes.
 
 Two suffixes whose first ``window`` words are equal hang under one internal node of the
 corpus' suffix tree that is at least ``window`` words deep. The tree is never built
@@ -10,7 +10,8 @@ is cut into few segments, each holding all suffixes of one anchor.
 * An anchor that occurs in one document only has no deep node; its segments end there.
 * Segments equal in whole to one of an earlier document are repeats as they stand.
 * The first copies of the others are gathered, many anchors to a group of bounded size,
-  and each group's subtrees are built in memory.
+  and the suffixes of each group are sorted in memory to ``window`` words, which tells
+  the deep nodes apart without building a tree.
 * An anchor with more segments than a group may hold has its prefixes lengthened to the
   whole window. Such a prefix is itself the deep node, and needs only its smallest id.
 """
