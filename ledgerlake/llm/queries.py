@@ -7,16 +7,19 @@ table and returns one row per document or page.
 from __future__ import annotations
 
 import hashlib
+import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.byte_pairs import BytePairs, token_ids, token_text
 from ledgerlake.llm.decontamination import find_contamination, is_contaminated
 from ledgerlake.llm.fingerprints import fingerprint, likeness, map_with_next
 from ledgerlake.llm.html_text import extract_text
 from ledgerlake.llm.language import predicted_language, train_languages
 from ledgerlake.llm.mixing import plan_mix
 from ledgerlake.llm.near_duplicates import join_near_duplicates
+from ledgerlake.llm.phrases import find_collocations
 from ledgerlake.llm.pseudonyms import pseudonymized
 from ledgerlake.llm.quality import MAX_ROWS as quality_rows
 from ledgerlake.llm.quality import quality_score, train_quality
@@ -31,6 +34,8 @@ DECISION = 0.3
 SOURCE_WEIGHTS = (5, 2, 1)
 #: Session setting that holds the secret of the pseudonyms.
 KEY_SETTING = "ledgerlake.pseudonyms.key"
+#: The vocabulary for token counts, in the folder that the environment's TOKENIZER_DIR names.
+TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -142,3 +147,22 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The class of similar documents that each document belongs to, and its links."""
     return join_near_duplicates(table(spark, folder, "documents"))
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """How many byte-pair tokens each document has, with digests of their ids and of the text
+    decoded from them."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
+        tokenizer = BytePairs(file.read())
+    encoded = table(spark, folder, "documents").select("doc_id", token_ids(tokenizer, F.col("text")).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(token_text(tokenizer, F.col("ids")), 256).alias("decoded_sha256"),
+    )
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 most tightly bound phrases of each language, of those that occur 100 times."""
+    return find_collocations(table(spark, folder, "documents"), min_count=100, top=2_000)
