@@ -39,9 +39,9 @@ _GAP = regex.compile(r"(?<=\S) (?=\S)")
 #: Characters after which a long text is cut at the next gap.
 _PIECE = 1 << 20
 #: Distinct words that a worker remembers.
-_REMEMBERED = 1 << 21
+_REMEMBERED = 1 << 19
 #: Words that are looked up together.
-_HELD = 1 << 18
+_HELD = 1 << 17
 _NEVER = np.iinfo(np.int64).max
 
 
@@ -73,6 +73,9 @@ class _Texts(dict):
     def __missing__(self, token: int) -> bytes:
         return b""
 
+    def join(self, ids: np.ndarray) -> str:
+        return b"".join(map(self.__getitem__, ids.tolist())).decode("utf-8", "replace")
+
 
 class BytePairs:
     """Encoder and decoder of a byte-level BPE tokenizer file, given as its JSON text.
@@ -240,36 +243,41 @@ class BytePairs:
 
     def encode(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the number of ids of each text."""
-        ids, sizes, counts, held = [np.empty(0, np.int32)], [np.zeros(1, np.int64)], [0], []
+        ids, ends, held, marks, before = [np.empty(0, np.int32)], [np.zeros(1, np.int64)], [], [], 0
+
+        def look_up() -> int:
+            found, sums = self._look_up(held)
+            ids.append(found)
+            ends.append(before + sums[marks])
+            held.clear()
+            marks.clear()
+            return before + len(found)
+
         for text in texts:
-            n = 0
             for words in self.words(text):
-                n += len(words)
                 held += words
                 if len(held) > _HELD:
-                    self._look_up(held, ids, sizes)
-                    held = []
-            counts.append(n)
-        self._look_up(held, ids, sizes)
-        ends = np.cumsum(np.concatenate(sizes))[np.cumsum(counts)]
-        return np.concatenate(ids), np.diff(ends)
-
-    def _look_up(self, words: list[str], ids: list[np.ndarray], sizes: list[np.ndarray]) -> None:
+                    before = look_up()
+            marks.append(len(held))
+        look_up()
+        return np.concatenate(ids), np.diff(np.concatenate(ends))
+
+    def _look_up(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words in a row, and how many there are before each word and after the last."""
         if len(self.known) > _REMEMBERED:
             self._forget()
         if new := set(words).difference(self.known):
             self.learn(list(new))
         at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
         starts = self.starts[at]
-        size = self.starts[at + 1] - starts
-        ends = np.cumsum(size)
-        ids.append(self.tokens[np.repeat(starts - ends + size, size) + np.arange(size.sum())])
-        sizes.append(size)
+        sums = np.zeros(len(words) + 1, np.int64)
+        np.cumsum(self.starts[at + 1] - starts, out=sums[1:])
+        return self.tokens[np.repeat(starts - sums[:-1], np.diff(sums)) + np.arange(sums[-1])], sums
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of token ids. Unknown ids are left out, and bytes that are no UTF-8 become
         the replacement character."""
-        return b"".join(map(self.texts.__getitem__, ids.tolist())).decode("utf-8", "replace")
+        return self.texts.join(ids)
 
 
 def token_ids(tokenizer: BytePairs, text: Column) -> Column:
@@ -286,10 +294,10 @@ def token_ids(tokenizer: BytePairs, text: Column) -> Column:
 
 def token_text(tokenizer: BytePairs, ids: Column) -> Column:
     """The text of each array of token ids; null for null."""
-    shared = SparkSession.active().sparkContext.broadcast(tokenizer)
+    shared = SparkSession.active().sparkContext.broadcast(tokenizer.texts)
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        return pa.array([shared.value.decode(row.values.to_numpy(zero_copy_only=False)) if row.is_valid else None for row in rows], pa.string())
+        return pa.array([shared.value.join(row.values.to_numpy(zero_copy_only=False)) if row.is_valid else None for row in rows], pa.string())
 
     return decode(ids)

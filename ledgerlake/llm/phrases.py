@@ -5,7 +5,7 @@ Every position of the texts begins one window, the longest phrase that can matte
 padded with nulls. Only these windows are counted; a rollup over their columns then adds up
 the counts of all shorter phrases. To keep the windows few, they end before a word with
 which no frequent phrase can go on: all parts of a frequent phrase are frequent themselves.
-So words are counted first, then pairs of frequent words, then the windows.
+So words are counted first, then pairs and triples of frequent words, then the windows.
 """
 
 from __future__ import annotations
@@ -24,8 +24,9 @@ from ledgerlake.llm.words import mixed, word_hashes
 LONGEST = 5
 #: The language of texts without one.
 UNKNOWN = "und"
-#: Positions that a task counts at once, distinct words that it numbers, bytes that it splits.
-_CHUNK, _NUMBERED, _SLICE = 1 << 21, 1 << 20, 1 << 20
+#: Positions that a task reads at once, distinct rows that it holds, distinct words that it
+#: numbers, and bytes that it splits.
+_CHUNK, _ROWS, _NUMBERED, _SLICE = 1 << 20, 1 << 21, 1 << 20, 1 << 20
 #: Screens of frequent words and pairs have this many blocks of 32,768 bits: 8 MB, whatever
 #: the size of the corpus.
 _BLOCKS = 2_048
@@ -53,116 +54,169 @@ def _numbered(text: str, numbers: _Numbers) -> Iterator[np.ndarray]:
         end = raw.find(b" ", start + _SLICE)
         end = len(raw) if end < 0 else end
         words = raw[start:end].replace(_BREAK, b" . ").split()
-        yield np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+        yield np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
         start = end
-    yield np.zeros(1, np.int64)
+    yield np.zeros(1, np.int32)
 
 
-def places(lang: np.ndarray, *words: np.ndarray) -> np.ndarray:
-    """The bit of a screen that belongs to each word or pair of a language, from hashes."""
-    found = lang
-    for word in words:
-        found = mixed(found * np.uint64(0x9E3779B97F4A7C15) + word)
-    return (found % np.uint64(_BLOCKS * 32_768)).astype(np.int64)
+_NO_HASHES = np.empty(0, np.uint64), np.empty(0, np.uint64)
 
 
-def _is_in(screen: np.ndarray, at: np.ndarray) -> np.ndarray:
-    return (screen[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
-
+class _Chunks:
+    """The words of a task's texts as numbers, in bounded chunks, and what was counted in them.
 
-def _distinct(columns: list[np.ndarray], width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where each distinct row of ``columns`` first stands, and how many rows are like it."""
-    rows = columns[0]
-    for column in columns[1:]:
-        rows = np.unique(rows * width + column, return_inverse=True)[1]
-    _, first, counts = np.unique(rows, return_index=True, return_counts=True)
-    return first, counts
+    ``size - 1`` words after a chunk are part of it too, and begin the next one."""
 
+    def __init__(self, batches: Iterator[pa.RecordBatch], size: int):
+        self.batches, self.size, self.numbers, self.names = batches, size, _Numbers(), {}
+        self.rows: list[np.ndarray] = []
+        self.hashes = _NO_HASHES
 
-def _counted(size: int, screens: Callable[[], list[np.ndarray]]) -> Callable:
-    """Counts the windows of up to ``size`` words in each task. ``screens`` gives those of
-    frequent words and of frequent pairs, as far as they are known."""
-
-    def count(langs: np.ndarray, words: np.ndarray, starts: int, numbers: _Numbers, names: list[str]) -> Iterator[pa.RecordBatch]:
-        """``words`` has ``size - 1`` more positions than may start a window."""
-        hashes, lang_hashes = word_hashes(list(numbers)), word_hashes([name.encode() for name in names])[langs]
-        known = screens()
-        single = places(lang_hashes, hashes[words])
-        kept = words != 0
-        if known:
-            kept &= _is_in(known[0], single)
-        columns = [np.where(kept, words, 0)]
-        at = single
-        if size > 1:
-            goes_on = kept[:-1] & kept[1:]
-            if len(known) > 1 or size == 2:
-                at = places(lang_hashes[:-1], hashes[words[:-1]], hashes[words[1:]])
-            if len(known) > 1:
-                goes_on &= _is_in(known[1], at)
-            goes_on = np.append(goes_on, False)
-            inside = kept.copy()
-            for k in range(1, size):
-                inside = inside & np.append(goes_on[k - 1 :], np.zeros(k - 1, bool))
-                columns.append(np.where(inside, np.append(words[k:], np.zeros(k, np.int64)), 0))
-            at = np.append(at, 0)
-        begins = np.flatnonzero(columns[min(size, 2) - 1][:starts] if size == 2 else columns[0][:starts])
-        if not len(begins):
-            return
-        columns = [column[begins] for column in columns]
-        first, counts = _distinct([langs[begins], *columns], len(numbers))
-        vocabulary = pa.array([None, *list(numbers)[1:]], pa.binary()).cast(pa.string())
-        found = [pa.array(names, pa.string()).take(pa.array(langs[begins][first]))]
-        found += [vocabulary.take(pa.array(column[first])) for column in columns]
-        batch = pa.RecordBatch.from_arrays(
-            [*found, pa.array(at[begins][first]), pa.array(counts)], ["lang", *_columns(size), "place", "n"]
-        )
-        for row in range(0, len(batch), 1 << 16):
-            yield batch.slice(row, 1 << 16)
-
-    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, names = _Numbers(), {}
+    def __iter__(self) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+        """Languages and words of each position, and how many positions begin a window."""
         words, langs, held = [], [], 0
-        for batch in batches:
-            for lang, text in zip(*(column.to_pylist() for column in batch.columns)):
-                code = names.setdefault(lang, len(names))
-                for part in _numbered(text, numbers):
+        for batch in self.batches:
+            for lang, text in zip(*batch.columns):
+                code = self.names.setdefault(lang.as_py(), len(self.names))
+                for part in _numbered(text.as_py(), self.numbers):
                     words.append(part)
-                    langs.append(np.full(len(part), code))
+                    langs.append(np.full(len(part), code, np.int32))
                     held += len(part)
-                    if held < _CHUNK:
-                        continue
-                    # The last positions wait for the words after them.
-                    all_words, all_langs = np.concatenate(words), np.concatenate(langs)
-                    yield from count(all_langs, all_words, held - size + 1, numbers, list(names))
-                    rest = held - size + 1
-                    words, langs, held = [all_words[rest:]], [all_langs[rest:]], size - 1
-                    if len(numbers) > _NUMBERED:
-                        known = list(numbers)
-                        numbers.clear()
-                        numbers[_BREAK] = 0
-                        words = [np.array([numbers[known[word]] for word in words[0]], np.int64)]
+                    if held >= _CHUNK:
+                        starts = held - self.size + 1
+                        all_langs, all_words = np.concatenate(langs), np.concatenate(words)
+                        yield all_langs, all_words, starts
+                        langs, words, held = [all_langs[starts:].copy()], [all_words[starts:].copy()], self.size - 1
+                        if len(self.numbers) > _NUMBERED:
+                            words = [self._renumbered(words[0])]
         if held:
-            yield from count(np.concatenate(langs), np.concatenate(words), held, numbers, list(names))
+            yield np.concatenate(langs), np.concatenate(words), held
+
+    def _renumbered(self, words: np.ndarray) -> np.ndarray:
+        known = list(self.numbers)
+        self.numbers.clear()
+        self.numbers[_BREAK] = 0
+        self.hashes = _NO_HASHES
+        return np.array([self.numbers[known[word]] for word in words], np.int32)
+
+    def counted(self, langs: np.ndarray, words: list[np.ndarray]) -> Iterator[np.ndarray]:
+        """Adds up equal rows of a language and words. Gives distinct rows with their counts when
+        many are held, or before words get new numbers."""
+        self.rows.append(_distinct([np.array(column, np.int32) for column in (langs, *words, np.ones(len(langs)))]))
+        if sum(row.shape[1] for row in self.rows) > _ROWS or len(self.numbers) > _NUMBERED:
+            yield from self.rest()
+
+    def rest(self) -> Iterator[np.ndarray]:
+        if self.rows:
+            rows, self.rows = _distinct(np.concatenate(self.rows, axis=1)), []
+            for start in range(0, rows.shape[1], 1 << 16):
+                yield rows[:, start : start + (1 << 16)]
+
+    def keys(self, langs: np.ndarray, *words: np.ndarray) -> np.ndarray:
+        """A hash for each word, or run of words, of a language."""
+        if len(self.hashes[1]) < len(self.numbers) or len(self.hashes[0]) < len(self.names):
+            self.hashes = word_hashes([name.encode() for name in self.names]), word_hashes(list(self.numbers))
+        found = self.hashes[0][langs]
+        for word in words:
+            found = mixed(found * np.uint64(0x9E3779B97F4A7C15) + self.hashes[1][word])
+        return found
+
+
+def _distinct(columns: list[np.ndarray]) -> np.ndarray:
+    """The distinct rows of all columns but the last, whose values are added up."""
+    rows = columns[0].astype(np.int64)
+    for column in columns[1:-1]:
+        rows = np.unique(rows * (int(column.max(initial=0)) + 1) + column, return_inverse=True)[1]
+    _, first, at = np.unique(rows, return_index=True, return_inverse=True)
+    sums = np.bincount(at, columns[-1], len(first)).astype(np.int32)
+    return np.stack([*(column[first] for column in columns[:-1]), sums])
+
+
+def _is_in(screen: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    at = (keys % np.uint64(8 * len(screen))).astype(np.int64)
+    return (screen[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
 
-    return counts
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(lang, key, n)`` for the words of a task."""
+    chunks = _Chunks(batches, 1)
 
-def _columns(size: int) -> list[str]:
-    return [f"w{k}" for k in range(1, size + 1)]
+    def named(rows: np.ndarray) -> pa.RecordBatch:
+        langs, words, n = rows
+        lang = pa.array(list(chunks.names), pa.string()).take(pa.array(langs))
+        return pa.RecordBatch.from_arrays([lang, pa.array(chunks.keys(langs, words).view(np.int64)), pa.array(n, pa.int64())], ["lang", "key", "n"])
 
+    for langs, words, _ in chunks:
+        kept = words != 0
+        yield from map(named, chunks.counted(langs[kept], [words[kept]]))
+    yield from map(named, chunks.rest())
+
+
+def _count_runs(frequent: Callable[[], np.ndarray]) -> Callable:
+    """``(key, n)`` for the pairs and triples of frequent words of a task."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks = _Chunks(batches, 3)
+
+        def named(rows: np.ndarray) -> pa.RecordBatch:
+            keys = chunks.keys(*rows[:-1])
+            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(rows[-1], pa.int64())], ["key", "n"])
+
+        for langs, words, starts in chunks:
+            kept = np.append((words != 0) & _is_in(frequent(), chunks.keys(langs, words)), [False, False])
+            both = np.flatnonzero(kept[:starts] & kept[1 : starts + 1])
+            # A pair is a triple with a pause in the end.
+            third = np.where(kept[both + 2], np.append(words, [0, 0])[both + 2], 0)
+            rows = _distinct([langs[both], words[both], words[both + 1], third, np.ones(len(both))])
+            for part in (rows[[0, 1, 2, 4]], rows[:, rows[3] > 0]):
+                yield named(_distinct(list(part)) if len(part) == 4 else part)
+
+    return count
+
+
+def _count_windows(size: int, frequent: Callable[[], tuple[np.ndarray, np.ndarray]]) -> Callable:
+    """``(lang, w1, ..., n)`` for the windows of a task that begin with a frequent word and go on
+    as long as pairs and triples are frequent."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks = _Chunks(batches, size)
+
+        def named(rows: np.ndarray) -> pa.RecordBatch:
+            used, at = np.unique(rows[1:-1], return_inverse=True)
+            every = list(chunks.numbers)
+            words = pa.array([every[word] if word else None for word in used.tolist()], pa.binary()).cast(pa.string())
+            columns = [words.take(pa.array(column)) for column in at.reshape(size, -1)]
+            lang = pa.array(list(chunks.names), pa.string()).take(pa.array(rows[0]))
+            return pa.RecordBatch.from_arrays([lang, *columns, pa.array(rows[-1], pa.int64())], ["lang", *_columns(size), "n"])
+
+        for langs, words, starts in chunks:
+            single, runs = frequent()
+            begins = np.flatnonzero((words[:starts] != 0) & _is_in(single, chunks.keys(langs[:starts], words[:starts])))
+            padded = np.append(words, np.zeros(size, np.int32))
+            pairs = np.flatnonzero((padded[:-1] != 0) & (padded[1:] != 0))
+            pairs = pairs[_is_in(runs, chunks.keys(langs[pairs], padded[pairs], padded[pairs + 1]))]
+            triples = pairs[padded[pairs + 2] != 0]
+            triples = triples[_is_in(runs, chunks.keys(langs[triples], *(padded[triples + k] for k in range(3))))]
+            goes_on = np.zeros((2, len(padded)), bool)
+            goes_on[0, pairs] = goes_on[1, triples] = True
+            columns, inside = [words[begins]], np.ones(len(begins), bool)
+            for k in range(1, size):
+                inside &= goes_on[0, begins] if k == 1 else goes_on[1, begins + k - 2]
+                columns.append(np.where(inside, padded[begins + k], 0))
+            yield from map(named, chunks.counted(langs[begins], columns))
+        yield from map(named, chunks.rest())
 
-def _windows(texts: DataFrame, size: int, screens: list[np.ndarray]) -> DataFrame:
-    """``(lang, w1, ..., place, n)``: windows with their counts, in parts to be added up."""
-    shared = texts.sparkSession.sparkContext.broadcast(screens)
-    words = ", ".join(f"{name} string" for name in _columns(size))
-    return texts.mapInArrow(_counted(size, lambda: shared.value), f"lang string, {words}, place bigint, n bigint")
+    return count
+
+
+def _columns(size: int) -> list[str]:
+    return [f"w{k}" for k in range(1, size + 1)]
 
 
 def _screen(found: DataFrame) -> np.ndarray:
-    """The bits of the column ``place``. More than fit in only let longer windows through."""
-    blocks = found.groupBy(F.floor(F.col("place") / 32_768).alias("block")).agg(
-        F.bitmap_construct_agg(F.col("place") % 32_768).alias("bits")
-    )
+    """A bit for each hash in the column ``key``. More than fit only let longer windows through."""
+    place = F.pmod(F.col("key"), F.lit(_BLOCKS * 32_768))
+    blocks = found.groupBy(F.floor(place / 32_768).alias("block")).agg(F.bitmap_construct_agg(place % 32_768).alias("bits"))
     bits = np.zeros((_BLOCKS, 4_096), np.uint8)
     for block, packed in blocks.collect():
         bits[block] = np.frombuffer(bytes(packed), np.uint8)
@@ -173,18 +227,22 @@ def count_phrases(texts: DataFrame, min_count: int, longest: int = LONGEST) -> t
     """Of ``texts (lang, text)``: ``(lang, words, f)`` for every phrase of up to ``longest``
     words that occurs ``min_count`` times or more in its language, and ``(lang, n)``, the
     number of all words of each language. Overlapping occurrences all count."""
-    sums = lambda counted: counted.groupBy(*[c for c in counted.columns if c != "n"]).agg(F.sum("n").alias("n"))
-    words = staged(sums(_windows(texts, 1, [])), "words")
-    screens = [_screen(words.where(F.col("n") >= min_count))]
-    pairs = sums(_windows(texts, 2, screens)).where(F.col("n") >= min_count)
-    screens.append(_screen(staged(pairs.select("place"), "pairs")))
+    share = texts.sparkSession.sparkContext.broadcast
+    often = F.sum("n").alias("n")
+    words = staged(texts.mapInArrow(_count_words, "lang string, key bigint, n bigint").groupBy("lang", "key").agg(often), "words")
+    single = _screen(words.where(F.col("n") >= min_count))
+    known = share(single)
+    runs = texts.mapInArrow(_count_runs(lambda: known.value), "key bigint, n bigint").groupBy("key").agg(often)
+    screens = share((single, _screen(runs.where(F.col("n") >= min_count))))
     columns = _columns(longest)
-    rolled = _windows(texts, longest, screens).rollup("lang", *columns).agg(F.grouping_id().alias("rolled"), F.sum("n").alias("f"))
+    schema = f"lang string, {', '.join(f'{name} string' for name in columns)}, n bigint"
+    windows = texts.mapInArrow(_count_windows(longest, lambda: screens.value), schema)
+    rolled = windows.rollup("lang", *columns).agg(F.grouping_id().alias("rolled"), F.sum("n").alias("f"))
     phrase = F.array_compact(F.array(*columns))
     # The sum over a prefix stands where just the words after it are rolled up.
     whole = (F.size("words") > 0) & (F.col("rolled") == F.pow(F.lit(2), longest - F.size("words")) - 1)
     frequent = rolled.where(F.col("f") >= min_count).select("lang", phrase.alias("words"), "rolled", "f").where(whole)
-    return staged(frequent.select("lang", "words", "f"), "phrases"), staged(words.groupBy("lang").agg(F.sum("n").alias("n")), "totals")
+    return staged(frequent.select("lang", "words", "f"), "phrases"), staged(words.groupBy("lang").agg(often), "totals")
 
 
 def _joined(words: Column) -> Column:

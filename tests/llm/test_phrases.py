@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -67,22 +68,22 @@ def test_phrases_match_a_plain_count(spark, texts):
         assert got == plain_collocations([row[1:] for row in texts], least, top=top)
 
 
-@pytest.mark.parametrize("size", [1, 2, 5])
-def test_counts_do_not_depend_on_chunks(texts, monkeypatch, size):
+def test_counts_do_not_depend_on_chunks(texts, monkeypatch):
     batch = pa.RecordBatch.from_arrays([pa.array([row[1] or "und" for row in texts]), pa.array([row[2] or "" for row in texts])], ["lang", "text"])
+    everything = np.full(8, 255, np.uint8)
+    counters = phrases._count_words, phrases._count_runs(lambda: everything), phrases._count_windows(5, lambda: (everything, everything))
 
-    def counted():
+    def counted(counter):
         found = Counter()
-        for part in phrases._counted(size, lambda: [])(iter([batch, batch.slice(5, 9)])):
-            for *window, _, n in zip(*(column.to_pylist() for column in part.columns)):
-                found[tuple(window)] += n
+        for part in counter(iter([batch, batch.slice(5, 9)])):
+            for *row, n in zip(*(column.to_pylist() for column in part.columns)):
+                found[tuple(row)] += n
         return found
 
-    whole = counted()
-    monkeypatch.setattr(phrases, "_CHUNK", 50)
-    monkeypatch.setattr(phrases, "_NUMBERED", 5)
-    monkeypatch.setattr(phrases, "_SLICE", 7)
-    assert counted() == whole
+    whole = [counted(counter) for counter in counters]
+    for name, size in {"_CHUNK": 50, "_ROWS": 60, "_NUMBERED": 5, "_SLICE": 7}.items():
+        monkeypatch.setattr(phrases, name, size)
+    assert [counted(counter) for counter in counters] == whole
 
 
 def test_texts_without_words_have_no_phrases(spark):
