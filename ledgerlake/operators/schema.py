@@ -2,7 +2,8 @@
 
 ``conform`` is what a database does on ``INSERT``: columns bind by name, missing ones
 are null, unknown ones are an error, and each value is cast to its column's type.
-A value that cannot be cast fails the write (whatever the session's ANSI setting),
+A value that cannot be cast fails the write (whatever the session's ANSI setting), as do
+part of a date and an amount with more decimals than the column holds,
 decimal text bound for an integer rounds half away from zero, and a
 ``varchar(n)`` column rejects longer text.
 """
@@ -41,6 +42,13 @@ def cast_strict(col: Column, source: T.DataType, target: T.DataType, name: str,
         value = F.round(exact, 0).try_cast(target)
     elif isinstance(target, T.StringType):
         value = col.cast(T.StringType())
+    elif isinstance(target, T.DateType) and isinstance(source, T.StringType):
+        # A plain cast reads ``2018`` as its first day and drops what follows a date.
+        value = F.when(col.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), col.try_cast(target))
+    elif isinstance(target, T.DecimalType) and isinstance(source, T.StringType):
+        value = col.try_cast(target)
+        exact = col.try_cast(T.DecimalType(38, min(target.scale + 10, 38 - target.precision + target.scale)))
+        value = F.when(value == exact, value)
     else:
         value = col.try_cast(target)
     if not strict or source == target or isinstance(target, T.StringType):

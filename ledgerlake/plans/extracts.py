@@ -55,9 +55,10 @@ STAGING_SPECS: tuple[LoadSpec, ...] = (
     LoadSpec("md_ledger_account_s", SEMICOLON_UTF8, schemas.MD_LEDGER_ACCOUNT_S, "ds", _dates_of(schemas.MD_LEDGER_ACCOUNT_S)),
 )
 # The rd layer and the form 101 import have no date step: ISO text is cast directly.
-PRODUCT_SPEC = LoadSpec("product", COMMA_CP1251, schemas.PRODUCT, "rd")
+# Both keep text as it stands: a product may be called NA, and only empty fields are null.
+PRODUCT_SPEC = LoadSpec("product", COMMA_CP1251, schemas.PRODUCT, "rd", null_tokens=("",))
 DEAL_INFO_SPEC = LoadSpec("deal_info", COMMA_CP1251, schemas.DEAL_INFO, "rd")
-F101_V2_SPEC = LoadSpec("dm_f101_round_f_v2", COMMA_UTF8, schemas.DM_F101_ROUND_F, "dm")
+F101_V2_SPEC = LoadSpec("dm_f101_round_f_v2", COMMA_UTF8, schemas.DM_F101_ROUND_F, "dm", null_tokens=("",))
 
 SPECS = {s.name: s for s in (*STAGING_SPECS, PRODUCT_SPEC, DEAL_INFO_SPEC, F101_V2_SPEC)}
 

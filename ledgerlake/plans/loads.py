@@ -23,7 +23,7 @@ from ledgerlake.functions.dates import DATE_FORMATS, best_format, fits_format_sq
 from ledgerlake.functions.nulls import normalize_null_tokens
 from ledgerlake.operators.dates import apply_date_formats
 from ledgerlake.operators.infer import apply_types, infer_column_types
-from ledgerlake.operators.schema import conform
+from ledgerlake.operators.schema import cast_strict, conform
 from ledgerlake.operators.sinks import create_or_append, replace_rows, table_exists
 from ledgerlake.plans.extracts import LoadSpec, bind_text, require_clean
 from ledgerlake.sources.records import ExtractScan
@@ -54,7 +54,7 @@ def prepare_typed(
             aggs.append(F.expr(f"count_if({fits_format_sql(i, fmt)})").alias(f"d{i}_{j}"))
     for k, f in enumerate(checked):
         col = F.col(f"`{f.name}`")
-        aggs.append(F.count_if(col.isNotNull() & try_cast_like_conform(col, f.dataType).isNull()).alias(f"c{k}"))
+        aggs.append(F.count_if(col.isNotNull() & cast_strict(col, T.StringType(), f.dataType, f.name, strict=False).isNull()).alias(f"c{k}"))
     chosen: dict[str, str | None] = {}
     if aggs:
         row = with_date_parts(staged, dates, keep=[f.name for f in checked]).agg(*aggs).first()
@@ -66,16 +66,6 @@ def prepare_typed(
     return conform(apply_date_formats(staged, chosen), target, strict=False)
 
 
-def try_cast_like_conform(col, data_type: T.DataType):
-    """The cast ``conform`` applies to text, with null where it would fail. Dates must be
-    whole: the cast alone would read ``2018`` as its first day."""
-    if isinstance(data_type, T.DateType):
-        return F.when(col.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), col.try_cast(data_type))
-    if isinstance(data_type, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
-        return F.round(col.try_cast(T.DecimalType(38, 18)), 0).try_cast(data_type)
-    return col.try_cast(data_type)
-
-
 def refresh_table(
     spark: SparkSession,
     scan: ExtractScan,

@@ -8,15 +8,13 @@ fields than its header, or bytes that are invalid in its encoding, fails whole.
 
 The scan is built for files of any size, one of which may hold most of the data:
 
-* A line starts a record when the quotes before it in its file are even. That
-  parity is a running sum over the file, computed in fixed blocks of lines: each
-  block is scanned in its own window partition under both possible starting
-  parities, and a small per-file pass over the block summaries picks the right one.
-  No window ever spans a whole file.
-* Records that fit on one line (a start line with an even number of quotes, nearly
-  every record) are parsed where they are. Only the lines of multi-line records
-  are grouped and joined, however many they are. A file with an odd number of quotes
-  ends inside a quoted field: it fails, and what follows that quote is not gathered.
+* A line starts a record when no quoted field is open before it. Whether one is depends
+  on all lines before, so it is worked out in fixed blocks of lines: each block is
+  scanned in its own window partition for both cases, and a small per-file pass over
+  the block summaries picks the right one. No window ever spans a whole file.
+* Records that fit on one line (nearly every record) are parsed where they are. Only the
+  lines of multi-line records are grouped and joined, however many they are. A file that
+  ends inside a quoted field fails, and what follows that quote is not gathered.
 * Fields are cut by one regular expression per record; nothing leaves the JVM.
 """
 
@@ -26,6 +24,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from ledgerlake.catalog import materialize
 from ledgerlake.functions.codepages import UTF8, canonical_encoding, decode_bytes
@@ -58,24 +57,44 @@ def _hex(ch: str) -> str:
     return "\\x{%04X}" % ord(ch)
 
 
-def _field_pattern(sep: str) -> str:
-    s = _hex(sep)
-    return s + '("(?:[^"]++|"")*+"|[^' + s + "]*+)"
+#: What stands between quotes, doubled quotes included.
+_QUOTED = '(?:[^"]++|"")*+'
 
 
 def split_fields(text: Column, sep: str) -> Column:
-    """The fields of one record's text: quotes removed, ``""`` as ``"``, empty as null."""
-    raw = F.regexp_extract_all(F.concat(F.lit(sep), text), F.lit(_field_pattern(sep)), 1)
+    """The fields of one record's text, empty ones as null. A field that begins with a quote
+    runs to its closing quote, with ``""`` as ``"``; text behind that is kept as it stands. Quotes
+    inside other fields are text."""
+    s = _hex(sep)
+    raw = F.regexp_extract_all(F.concat(F.lit(sep), text), F.lit(f'{s}("{_QUOTED}"[^{s}]*+|[^{s}]*+)'), 1)
 
     def unquote(f: Column) -> Column:
-        quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-        inner = F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
-        value = F.when(quoted, inner).otherwise(f)
+        inner = F.regexp_extract(f, f'^"({_QUOTED})"', 1)
+        value = F.when(f.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), F.regexp_replace(f, f'^"{_QUOTED}"', ""))).otherwise(f)
         return F.when(value == "", F.lit(None).cast("string")).otherwise(value)
 
     return F.transform(raw, unquote)
 
 
+def ends_open(text: Column, sep: str) -> Column:
+    """1 if a line that begins outside quotes ends inside a quoted field, else 0."""
+    s = _hex(sep)
+    closed = f'(?:(?:"{_QUOTED}"|(?!"))[^{s}]*+{s})*+'
+    return F.when(text.contains('"') & text.rlike(f'^{closed}"{_QUOTED}\\z'), 1).otherwise(0)
+
+
+def _with_open_state(df: DataFrame, before: WindowSpec, state: str) -> DataFrame:
+    """Adds ``<state>0`` and ``<state>1``: whether a quoted field is open before each row, if none
+    or one is open before the first. ``end0`` and ``end1`` say the same for after a row, by the
+    state before it. Rows that end alike in both cases settle the state, and the others
+    keep or turn it."""
+    turned = F.coalesce(F.sum(F.when((F.col("end0") == 1) & (F.col("end1") == 0), 1).otherwise(0)).over(before), F.lit(0)) % 2
+    df = df.withColumn("turned", turned)
+    df = df.withColumn("settled", F.last(F.when(F.col("end0") == F.col("end1"), (F.col("end0") + F.col("turned")) % 2), True).over(before))
+    states = {f"{state}{h}": (F.coalesce("settled", F.lit(h)) + F.col("turned")) % 2 for h in (0, 1)}
+    return df.withColumns(states).drop("turned", "settled")
+
+
 @dataclass
 class ExtractScan:
     """The records of a set of extract files, and the files that failed.
@@ -156,7 +175,9 @@ def scan_records(lines: DataFrame, dialect: Dialect, block_lines: int = BLOCK_LI
     line_no = F.col("line_no")
     decoded = decoded.withColumns(
         {
-            "qpar": ((F.length("text") - F.length(F.replace("text", F.lit('"'), F.lit("")))) % 2).cast("int"),
+            "end0": ends_open(F.col("text"), dialect.sep),
+            # Inside a quoted field, a line reads as if it began with its quote.
+            "end1": ends_open(F.concat(F.lit('"'), "text"), dialect.sep),
             "blank": F.regexp_replace("text", "\r$", "") == "",
             "block": F.floor((line_no - 1) / F.lit(block_lines)).cast("bigint"),
         }
@@ -165,8 +186,8 @@ def scan_records(lines: DataFrame, dialect: Dialect, block_lines: int = BLOCK_LI
     in_block = Window.partitionBy("file_name", "block").orderBy("line_no")
     before = in_block.rowsBetween(Window.unboundedPreceding, -1)
     upto = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    scanned = decoded.withColumn("rel", F.coalesce(F.sum("qpar").over(before), F.lit(0)) % 2)
-    as_start = {h: F.col("rel") == h for h in (0, 1)}
+    scanned = _with_open_state(decoded, before, "open")
+    as_start = {h: F.col(f"open{h}") == 0 for h in (0, 1)}
     scanned = scanned.withColumns(
         {
             **{f"last{h}": F.max(F.when(as_start[h], line_no)).over(upto) for h in (0, 1)},
@@ -182,16 +203,17 @@ def scan_records(lines: DataFrame, dialect: Dialect, block_lines: int = BLOCK_LI
     scanned = materialize(scanned)
 
     summary = scanned.groupBy("file_name", "block").agg(
-        (F.sum("qpar") % 2).alias("bpar"),
+        *[F.max_by(F.when(as_start[h], F.col("end0")).otherwise(F.col("end1")), line_no).alias(f"end{h}") for h in (0, 1)],
         *[F.max(f"last{h}").alias(f"blast{h}") for h in (0, 1)],
         *[F.max(f"cnt{h}").alias(f"bcnt{h}") for h in (0, 1)],
     )
     by_block = Window.partitionBy("file_name").orderBy("block")
     earlier = by_block.rowsBetween(Window.unboundedPreceding, -1)
     whole_file = by_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    summary = summary.withColumn("off", F.coalesce(F.sum("bpar").over(earlier), F.lit(0)) % 2)
+    summary = _with_open_state(summary, earlier, "off").withColumnRenamed("off0", "off")
     summary = summary.withColumns(
         {
+            "after": F.when(F.col("off") == 0, F.col("end0")).otherwise(F.col("end1")),
             "blast": F.when(F.col("off") == 0, F.col("blast0")).otherwise(F.col("blast1")),
             "bcnt": F.when(F.col("off") == 0, F.col("bcnt0")).otherwise(F.col("bcnt1")),
         }
@@ -202,8 +224,8 @@ def scan_records(lines: DataFrame, dialect: Dialect, block_lines: int = BLOCK_LI
         "off",
         F.max("blast").over(earlier).alias("prev_last"),
         F.coalesce(F.sum("bcnt").over(earlier), F.lit(0)).alias("prev_cnt"),
-        # The start of the record that an odd number of quotes leaves open.
-        F.when(F.sum("bpar").over(whole_file) % 2 == 1, F.max("blast").over(whole_file)).alias("open_start"),
+        # The start of the record that a file leaves open.
+        F.when(F.last("after").over(whole_file) == 1, F.max("blast").over(whole_file)).alias("open_start"),
     )
 
     off0 = F.col("off") == 0
@@ -213,8 +235,8 @@ def scan_records(lines: DataFrame, dialect: Dialect, block_lines: int = BLOCK_LI
         "text",
         "bad",
         "blank",
-        "qpar",
-        (((F.col("off") + F.col("rel")) % 2) == 0).alias("start"),
+        "end0",
+        F.when(off0, as_start[0]).otherwise(as_start[1]).alias("start"),
         F.coalesce(F.when(off0, F.col("last0")).otherwise(F.col("last1")), F.col("prev_last")).alias(
             "record_start"
         ),
@@ -222,7 +244,7 @@ def scan_records(lines: DataFrame, dialect: Dialect, block_lines: int = BLOCK_LI
         "open_start",
     )
 
-    single_line = F.col("start") & (F.col("qpar") == 0)
+    single_line = F.col("start") & (F.col("end0") == 0)
     singles = located.where(single_line & ~F.col("blank")).select(
         "file_name",
         F.col("line_no").alias("record_start"),

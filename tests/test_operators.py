@@ -150,7 +150,7 @@ def test_file_with_another_separator_changes_nothing(spark, layers, tmp_dir):
         out.write("currency_rk,currency_code\n1,643\n")
     spec, table = SPECS["md_currency_d"], layers.table("ds", "md_currency_d")
     create_or_append(spark.createDataFrame([(7,)], "currency_rk bigint").transform(lambda df: conform(df, spec.schema)), table)
-    with pytest.raises(Exception, match="no known column"):
+    with pytest.raises(Exception, match="unknown or repeated column in the header"):
         refresh_table(spark, scan_files(spark, f"{tmp_dir}/currency.csv", spec.dialect), spec, table)
     assert [r["currency_rk"] for r in spark.table(table).collect()] == [7]
 
@@ -159,3 +159,15 @@ def test_line_break_after_a_value_is_part_of_it(spark):
     df = spark.createDataFrame([("12\n", "2018-01-01\n"), ("12", "2018-01-01")], "n string, d string")
     assert infer_column_types(df)["n"] == "string"
     assert [r["d"] for r in df.select(parse_dates_lenient(F.col("d")).isNull().alias("d")).collect()] == [True, False]
+
+
+@pytest.mark.parametrize("kind,bad", [("date", "2018"), ("date", "2018-02-01 junk"), ("decimal(23,8)", "1.123456789"), ("decimal(23,8)", "x")])
+def test_conform_refuses_values_that_it_would_change(spark, kind, bad):
+    with pytest.raises(Exception, match="cannot be cast"):
+        conform(spark.createDataFrame([(bad,)], "a string"), schema_of(f"a {kind}")).collect()
+
+
+def test_conform_keeps_whole_values(spark):
+    rows = spark.createDataFrame([("2018-02-01", "-1.123456780"), (None, None)], "a string, b string")
+    got = [tuple(map(str, row)) for row in conform(rows, schema_of("a date, b decimal(23,8)")).collect()]
+    assert got == [("2018-02-01", "-1.12345678"), ("None", "None")]

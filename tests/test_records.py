@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.codepages import high_table
-from ledgerlake.plans.extracts import bind_text, scan_files
+from ledgerlake.plans.extracts import SPECS, bind_text, scan_files
 from ledgerlake.sources.lines import read_lines
 from ledgerlake.sources.records import Dialect, scan_records
 
@@ -183,3 +184,32 @@ def test_foreign_headers_are_refused(spark, header):
     scan = scan_records(lines_frame(spark, {"f": header + b"\n1,2"}), Dialect(",", "utf-8"))
     with pytest.raises(Exception, match="in the header"):
         bind_text(scan.records, ["a", "b"]).collect()
+
+
+def test_quotes_anywhere_match_python_csv(spark):
+    """Quotes open a field only at its start; text behind a closing quote stays."""
+    chance = random.Random(11)
+    files = {"f0": 'a,b\n5" pipe,"x"tail\n"q ""r"", s"t"u",\n7,8', "f1": 'a,b\n1,"open\n2'}
+    for k in range(2, 120):
+        files[f"f{k}"] = "a,b,c,d,e,f,g,h,i\n" + "".join(chance.choice('xy"",\n') for _ in range(chance.randrange(40)))
+    for block_lines in (2, 1 << 16):
+        scan = scan_records(lines_frame(spark, {name: text.encode() for name, text in files.items()}), Dialect(",", "utf-8"), block_lines)
+        failed = {row.file_name: row.reason for row in scan.failures.collect()}
+        got = {}
+        for row in scan.records.collect():
+            got.setdefault(row.file_name, {})[row.record_no] = row.fields
+        for name, text in files.items():
+            try:
+                records = list(csv.reader(io.StringIO(text, newline=""), strict=False))
+                list(csv.reader(io.StringIO(text + "\n.", newline="")))
+            except csv.Error:
+                continue
+            inside = len([r for r in csv.reader(io.StringIO(text + '\n.,end', newline="")) if r and r[-1] == "end"]) == 0
+            assert (failed.get(name) == "unterminated_quote") == inside, text
+            if not inside and name not in failed:
+                want = [[value or None for value in record] for record in records[1:] if record]
+                assert [got.get(name, {})[n] for n in sorted(got.get(name, {}))] == want, text
+
+
+def test_products_keep_names_that_look_like_missing_values():
+    assert SPECS["product"].null_tokens == SPECS["dm_f101_round_f_v2"].null_tokens == ("",)
