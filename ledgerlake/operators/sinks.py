@@ -107,6 +107,14 @@ def full_refresh(df: DataFrame, table: str) -> int:
     return replace_rows(conform(df, df.sparkSession.table(table).schema), table)
 
 
+def create_or_refresh(df: DataFrame, table: str) -> None:
+    """Make ``table`` hold exactly the rows of ``df``, created from its columns if missing."""
+    if table_exists(df.sparkSession, table):
+        full_refresh(df, table)
+    else:
+        df.write.format("parquet").saveAsTable(table)
+
+
 def _writer(text: DataFrame, sep: str, encoding: str):
     enc = canonical_encoding(encoding)
     if enc != UTF8:

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from ledgerlake import schemas
 from ledgerlake.functions.nulls import NULL_TOKENS
 from ledgerlake.sources.lines import read_lines
-from ledgerlake.sources.records import COMMA_CP1251, COMMA_UTF8, SEMICOLON_CP1252, SEMICOLON_UTF8, Dialect, ExtractScan, scan_records
+from ledgerlake.sources.records import COMMA_CP1251, COMMA_UTF8, SEMICOLON_CP1252, SEMICOLON_UTF8, Dialect, ExtractScan, is_foreign_header, scan_records
 
 
 @dataclass(frozen=True)
@@ -77,10 +77,8 @@ def bind_text(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Record fields bound to ``columns`` by each file's header names. A column that a file
     lacks is null. A header with an unknown, empty or repeated name fails the load: the
     file has another separator or belongs to another table."""
-    known = F.array(*[F.lit(c) for c in columns])
-    foreign = (F.size(F.array_except("header", known)) > 0) | (F.size(F.array_distinct("header")) < F.size("header"))
     message = F.concat(F.lit("unknown or repeated column in the header: "), F.array_join("header", "|", ""))
-    checked = records.where(F.when(foreign, F.raise_error(message).cast("boolean")).otherwise(True))
+    checked = records.where(F.when(is_foreign_header(columns), F.raise_error(message).cast("boolean")).otherwise(True))
     return checked.select(
         *[F.get(F.col("fields"), F.array_position(F.col("header"), F.lit(c)).cast("int") - 1).alias(c) for c in columns]
     )

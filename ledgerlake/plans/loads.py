@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlake.catalog import staged
 from ledgerlake.functions.dates import DATE_FORMATS, best_format, fits_format_sql, with_date_parts
 from ledgerlake.functions.nulls import normalize_null_tokens
 from ledgerlake.operators.dates import apply_date_formats
@@ -34,7 +35,7 @@ class LoadError(RuntimeError):
 
 
 def prepare_typed(
-    staged: DataFrame,
+    text: DataFrame,
     target: T.StructType,
     date_columns: Sequence[str],
     formats: Sequence[str] = DATE_FORMATS,
@@ -43,7 +44,15 @@ def prepare_typed(
 
     Raises :class:`LoadError` naming the columns with values that do not cast.
     """
-    present = set(staged.columns)
+    chosen = choose_date_formats(text, target, date_columns, formats)
+    return conform(apply_date_formats(text, chosen), target, strict=False)
+
+
+def choose_date_formats(
+    text: DataFrame, target: T.StructType, date_columns: Sequence[str], formats: Sequence[str] = DATE_FORMATS
+) -> dict[str, str | None]:
+    """The layout that each date column takes; raises :class:`LoadError` as ``prepare_typed``."""
+    present = set(text.columns)
     dates = [c for c in date_columns if c in present]
     checked = [
         f for f in target.fields if f.name in present and f.name not in dates and not isinstance(f.dataType, T.StringType)
@@ -57,13 +66,27 @@ def prepare_typed(
         aggs.append(F.count_if(col.isNotNull() & cast_strict(col, T.StringType(), f.dataType, f.name, strict=False).isNull()).alias(f"c{k}"))
     chosen: dict[str, str | None] = {}
     if aggs:
-        row = with_date_parts(staged, dates, keep=[f.name for f in checked]).agg(*aggs).first()
+        row = with_date_parts(text, dates, keep=[f.name for f in checked]).agg(*aggs).first()
         for i, c in enumerate(dates):
             chosen[c] = best_format({fmt: row[f"d{i}_{j}"] for j, fmt in enumerate(formats)}, formats)
         failing = [f.name for k, f in enumerate(checked) if row[f"c{k}"]]
         if failing:
             raise LoadError(f"values that cannot be cast in columns {failing}")
-    return conform(apply_date_formats(staged, chosen), target, strict=False)
+    return chosen
+
+
+def lost_values(text: DataFrame, chosen: dict[str, str | None]) -> DataFrame:
+    """``(column_name, value, row_count)``: the date texts that become null in the layouts
+    ``chosen``, exactly as they stand in the extract."""
+    if not chosen:
+        return text.sparkSession.createDataFrame([], "column_name string, value string, row_count bigint")
+    names = list(chosen)
+    kept = text.select(*names, *[F.col(name).alias(f"text{i}") for i, name in enumerate(names)])
+    pairs = [
+        F.struct(F.lit(name).alias("column_name"), F.when(F.col(name).isNull(), F.col(f"text{i}")).alias("value")) for i, name in enumerate(names)
+    ]
+    lost = apply_date_formats(kept, chosen).select(F.explode(F.array(*pairs)).alias("lost")).select("lost.*")
+    return lost.where("value IS NOT NULL").groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
 
 
 def refresh_table(
@@ -76,15 +99,24 @@ def refresh_table(
 ) -> int:
     """Replace ``table`` with the records of ``scan``; returns the rows written.
 
-    A malformed file fails the load, or with ``skip_failed`` is left out (the
-    caller reports ``scan.failures``)."""
-    target = spark.table(table).schema
+    A malformed file, or one with a foreign header, fails the load, or with ``skip_failed``
+    is left out (the caller reports ``scan.failures``)."""
+    columns = spark.table(table).columns
+    records = scan.for_columns(columns).good_records() if skip_failed else require_clean(scan)
+    return refresh_from_records(records, spec, table, formats)[0]
+
+
+def refresh_from_records(
+    records: DataFrame, spec: LoadSpec, table: str, formats: Sequence[str] = DATE_FORMATS, keep_lost: bool = False
+) -> tuple[int, DataFrame | None]:
+    """Replace ``table`` with ``records``. Returns the rows written and, with ``keep_lost``, the
+    values that became null because they are no dates (see ``lost_values``)."""
+    target = records.sparkSession.table(table).schema
     columns = [f.name for f in target.fields]
-    records = scan.good_records() if skip_failed else require_clean(scan)
     text = normalize_null_tokens(bind_text(records, columns), spec.null_tokens)
-    date_columns = [c for c in spec.date_columns if c in columns]
-    typed = prepare_typed(text, target, date_columns, formats)
-    return replace_rows(typed, table)
+    chosen = choose_date_formats(text, target, [c for c in spec.date_columns if c in columns], formats)
+    lost = staged(lost_values(text, chosen), "lost-values") if keep_lost else None
+    return replace_rows(conform(apply_date_formats(text, chosen), target, strict=False), table), lost
 
 
 def append_records(

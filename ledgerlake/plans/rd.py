@@ -24,7 +24,7 @@ def append_deal_scan(spark: SparkSession, scan: ExtractScan, table: str, skip_fa
     With ``skip_failed`` malformed files are left out (see ``scan.failures``);
     otherwise any malformed file fails the append before it adds a row.
     """
-    records = scan.good_records() if skip_failed else require_clean(scan)
+    records = scan.for_columns(DEAL_INFO_SPEC.columns).good_records() if skip_failed else require_clean(scan)
     return append_records(spark, bind_text(records, DEAL_INFO_SPEC.columns), DEAL_INFO_SPEC, table)
 
 

@@ -20,7 +20,8 @@ The scan is built for files of any size, one of which may hold most of the data:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -95,6 +96,12 @@ def _with_open_state(df: DataFrame, before: WindowSpec, state: str) -> DataFrame
     return df.withColumns(states).drop("turned", "settled")
 
 
+def is_foreign_header(columns: Sequence[str]) -> Column:
+    """True where ``header`` repeats a name or has one that is not among ``columns``."""
+    known = F.array(*[F.lit(c) for c in columns])
+    return (F.size(F.array_except("header", known)) > 0) | (F.size(F.array_distinct("header")) < F.size("header"))
+
+
 @dataclass
 class ExtractScan:
     """The records of a set of extract files, and the files that failed.
@@ -104,10 +111,31 @@ class ExtractScan:
     the file's header), unterminated (a quote that the file never closes; the last
     field then holds the rest of its first line only), for every data record of every
     file. ``failures``: file_name, reason, one row per failed file.
+
+    ``files``: file_name, header, record_count, and whether any of its records has bad bytes
+    (``any_bad``), too many fields (``any_long``) or a quote left open (``any_open``).
     """
 
     records: DataFrame
-    failures: DataFrame
+    files: DataFrame
+    columns: tuple[str, ...] | None = None
+
+    def for_columns(self, columns: Sequence[str]) -> "ExtractScan":
+        """The same scan, in which files fail too if their header repeats a name or has one
+        that is not among ``columns``."""
+        return replace(self, columns=tuple(columns))
+
+    def judged_files(self) -> DataFrame:
+        """file_name, record_count and the first ``reason`` why a file fails, null for a good one."""
+        reason = F.when(F.col("any_bad"), F.lit("bad_bytes"))
+        if self.columns is not None:
+            reason = reason.when(is_foreign_header(self.columns), F.lit("bad_header"))
+        reason = reason.when(F.col("any_open"), F.lit("unterminated_quote")).when(F.col("any_long"), F.lit("long_row"))
+        return self.files.select("file_name", "record_count", reason.alias("reason"))
+
+    @property
+    def failures(self) -> DataFrame:
+        return self.judged_files().where("reason IS NOT NULL").select("file_name", "reason")
 
     def good_records(self) -> DataFrame:
         return self.records.join(self.failures.select("file_name"), "file_name", "left_anti")
@@ -288,18 +316,13 @@ def scan_records(lines: DataFrame, dialect: Dialect, block_lines: int = BLOCK_LI
     )
     with_header = records.join(headers, "file_name")
 
-    per_file = with_header.groupBy("file_name").agg(
+    files = with_header.groupBy("file_name").agg(
+        F.first("header").alias("header"),
+        F.count_if(F.col("ordinal") > 1).alias("record_count"),
         F.max("bad").alias("any_bad"),
         F.max("unterminated").alias("any_open"),
         F.max(F.size("fields") > F.size("header")).alias("any_long"),
     )
-    failures = per_file.where(F.col("any_bad") | F.col("any_long") | F.col("any_open")).select(
-        "file_name",
-        F.when(F.col("any_bad"), F.lit("bad_bytes"))
-        .when(F.col("any_open"), F.lit("unterminated_quote"))
-        .otherwise(F.lit("long_row"))
-        .alias("reason"),
-    )
 
     data = with_header.where(F.col("ordinal") > 1).select(
         "file_name",
@@ -311,4 +334,4 @@ def scan_records(lines: DataFrame, dialect: Dialect, block_lines: int = BLOCK_LI
         "bad_header",
         "unterminated",
     )
-    return ExtractScan(records=data, failures=failures)
+    return ExtractScan(records=data, files=files)
