@@ -18,6 +18,7 @@ from ledgerlake.functions.text import decimal_text, timestamp_text
 from ledgerlake.operators import runlog
 from ledgerlake.operators.dates import normalize_date_columns, profile_frame
 from ledgerlake.operators.infer import inferred_types_frame
+from ledgerlake.operators.overlaps import overlapping_runs
 from ledgerlake.operators.references import check_reference
 from ledgerlake.operators.schema import conform, select_columns_by_type
 from ledgerlake.plans import deals, f101, raw
@@ -95,6 +96,11 @@ def job_run_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return runlog.run_stats_by_job(_events(spark, source_dir))
 
 
+def runs_open_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of one job that were open at the same time, and with how many others."""
+    return overlapping_runs(_events(spark, source_dir))
+
+
 def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return source_table(spark, source_dir, "extract_lines")
 
