@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.functions.nulls import normalize_null_tokens
-from ledgerlake.plans.loads import try_cast_like_conform
+from ledgerlake.operators.schema import cast_strict
 from ledgerlake.plans.turnovers import AMOUNT_TYPE, FIRST_DAY, in_force, versions
 
 _NEVER = "9999-12-31"
@@ -16,7 +16,7 @@ _NEVER = "9999-12-31"
 def _with_dates(df: DataFrame) -> DataFrame:
     """The effective dates, ISO text in extracts, as dates."""
     return df.withColumns(
-        {c: try_cast_like_conform(F.col(c).cast("string"), T.DateType()) for c in ("effective_from_date", "effective_to_date")}
+        {c: cast_strict(F.col(c).cast("string"), T.StringType(), T.DateType(), c, strict=False) for c in ("effective_from_date", "effective_to_date")}
     )
 
 
