@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,8 @@ MAX_WORDS, MAX_GRAMS = 50_000, 50_000
 LONGEST_GRAM = 5
 #: Distinct counts that a task holds before it passes them on.
 _HELD = 400_000
+#: Words whose scores a worker remembers, and words that it looks up together.
+_SEEN, _TOGETHER = 400_000, 1 << 17
 _WORD = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 
@@ -68,6 +71,7 @@ class _Shares:
     languages that have a token are stored with it, so many languages take little room."""
 
     def __init__(self, counts: pd.DataFrame, languages: list[str]):
+        self.languages = languages
         counts = counts.sort_values("token", kind="stable")
         self.tokens = counts["token"].to_numpy(np.int64)
         self.langs = pd.Categorical(counts["lang"], categories=languages).codes.astype(np.int64)
@@ -77,16 +81,19 @@ class _Shares:
             total = rows.groupby("lang")["n"].sum().reindex(languages, fill_value=0) + 0.5 * rows["token"].nunique()
             self.absent[kind] = np.log(0.5 / total.to_numpy(np.float64))
 
-    def mean(self, tokens: list[str], kind: int) -> np.ndarray | None:
-        """The mean log shares of the known ones of ``tokens``; None if none is known."""
+    def means(self, tokens: list[str], owners: np.ndarray, size: int, kind: int) -> tuple[np.ndarray, np.ndarray]:
+        """Of each of ``size`` owners the mean log shares of its known ``tokens``, and whether it
+        has any."""
         keys = np.array([xxhash.xxh64_intdigest(token.encode(), 42) for token in tokens], np.uint64).view(np.int64)
         first, end = np.searchsorted(self.tokens, keys), np.searchsorted(self.tokens, keys, side="right")
-        known = np.count_nonzero(end > first)
-        if not known:
-            return None
-        rows = np.concatenate([np.arange(a, b) for a, b in zip(first, end)])
-        absent = self.absent[kind]
-        return absent + np.bincount(self.langs[rows], self.gains[rows], len(absent)) / known
+        found = end - first
+        known = np.bincount(owners[found > 0], minlength=size)
+        ends = np.cumsum(found)
+        rows = np.repeat(first - ends + found, found) + np.arange(found.sum())
+        absent = self.absent.get(kind, 0.0)
+        languages = len(self.languages)
+        sums = np.bincount(np.repeat(owners, found) * languages + self.langs[rows], self.gains[rows], size * languages)
+        return absent + sums.reshape(size, languages) / np.maximum(known, 1)[:, None], known > 0
 
 
 class LanguageModel:
@@ -95,40 +102,73 @@ class LanguageModel:
     def __init__(self, languages: list[str], words: pd.DataFrame, grams: pd.DataFrame):
         self.languages = sorted(languages)
         self.words, self.grams = _Shares(words.assign(kind=0), self.languages), _Shares(grams, self.languages)
-        self.seen: dict[str, np.ndarray] = {}
-
-    def word_score(self, word: str) -> np.ndarray:
-        """The word's log frequencies, or the mean of those of its longest known n-grams."""
-        found = self.words.mean([word], 0)
-        for size in range(min(LONGEST_GRAM, len(word) + 2), 0, -1):
-            if found is not None:
-                return found
-            found = self.grams.mean(word_grams(word, size), size)
-        return np.zeros(len(self.languages)) if found is None else found
+        self._forget()
+
+    def _forget(self) -> None:
+        self.seen: dict[str, int] = {}
+        self.scores = np.zeros((1 << 12, len(self.languages)))
+
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        """Each word's log frequencies, or the mean of those of its longest known n-grams. All
+        words are looked up together, and so are the n-grams of each length."""
+        scores, known = self.words.means(words, np.arange(len(words)), len(words), 0)
+        scores[~known] = 0
+        for size in range(LONGEST_GRAM, 0, -1):
+            left = np.flatnonzero(~known)
+            grams = [word_grams(words[i], size) for i in left.tolist()]
+            owners = np.repeat(np.arange(len(left)), np.fromiter(map(len, grams), np.int64, len(left)))
+            found, some = self.grams.means(list(chain.from_iterable(grams)), owners, len(left), size)
+            scores[left[some]], known[left[some]] = found[some], True
+        return scores
+
+    def _places(self, words: list[str]) -> np.ndarray:
+        """Where the scores of the words stand."""
+        if len(self.seen) > _SEEN:
+            self._forget()
+        if new := sorted(set(words).difference(self.seen)):
+            n = len(self.seen)
+            if n + len(new) > len(self.scores):
+                self.scores = np.concatenate([self.scores[:n], np.zeros((n + 2 * len(new), len(self.languages)))])
+            self.scores[n : n + len(new)] = self.word_scores(new)
+            self.seen.update(zip(new, range(n, n + len(new))))
+        return np.fromiter(map(self.seen.__getitem__, words), np.int64, len(words))
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        words = letter_words(text)
-        if not self.languages or not any(c.isalpha() for word in words for c in word):
-            return UNKNOWN, 0.0
-        total = np.zeros(len(self.languages))
-        for word, n in Counter(words).items():
-            score = self.seen.get(word)
-            if score is None:
-                if len(self.seen) > 200_000:
-                    self.seen.clear()
-                score = self.seen[word] = self.word_score(word)
-            total += n * score
-        share = np.exp(total - total.max())
-        return self.languages[int(total.argmax())], float(1 / share.sum())
+        return next(self.predict_all([text]))
+
+    def predict_all(self, texts: Iterable[str | None]) -> Iterator[tuple[str, float]]:
+        """The likeliest language of each text and its probability; of equally likely ones the
+        first by name."""
+        held, size = [], 0
+        for text in texts:
+            words = letter_words(text)
+            held.append(words)
+            size += len(words)
+            if size > _TOGETHER:
+                yield from self._predicted(held)
+                held, size = [], 0
+        yield from self._predicted(held)
+
+    def _predicted(self, texts: list[list[str]]) -> Iterator[tuple[str, float]]:
+        places = self._places(list(chain.from_iterable(texts))) if self.languages else []
+        end = 0
+        for words in texts:
+            start, end = end, end + len(words)
+            if not self.languages or not any(c.isalpha() for word in words for c in word):
+                yield UNKNOWN, 0.0
+                continue
+            total = self.scores[places[start:end]].sum(axis=0)
+            yield self.languages[int(total.argmax())], float(1 / np.exp(total - total.max()).sum())
 
 
 def train_languages(
-    labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", max_words: int = MAX_WORDS, max_grams: int = MAX_GRAMS
+    labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", max_words: int | None = MAX_WORDS, max_grams: int | None = MAX_GRAMS
 ) -> LanguageModel:
     """A model of all rows with a text and a language. Every word is counted; the model
     keeps about the ``max_words`` most frequent words and ``max_grams`` n-grams of each
     language, so that rare languages keep theirs beside large ones. It knows every language
-    with a word, and without any rows none."""
+    with a word, and without any rows none. A limit of None keeps all; the model then
+    grows with the corpus, and has to fit into memory."""
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
     schema = "lang string, token string, n bigint"
     words = staged(_added_up(rows.mapInPandas(_summed(_count_words), schema)), "words")
@@ -141,10 +181,12 @@ def _added_up(counts: DataFrame) -> DataFrame:
     return counts.groupBy("lang", "token").agg(F.sum("n").alias("n"))
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> pd.DataFrame:
+def _most_frequent(counts: DataFrame, limit: int | None) -> pd.DataFrame:
     """The counts in all languages of the tokens that are among the ``limit`` most frequent
     of one, with tokens as hashes. How many tokens have each frequency tells the lowest one
     that still has room; of its tokens a share is picked by hash, so none are sorted."""
+    if limit is None:
+        return counts.select(F.xxhash64("token").alias("token"), F.length("token").alias("kind"), "lang", "n").toPandas()
     sizes = counts.groupBy("lang", "n").agg(F.count("*").alias("size"))
     above = F.sum("size").over(Window.partitionBy("lang").orderBy(F.desc("n"))) - F.col("size")
     last = sizes.withColumn("above", above).where(F.col("above") < limit).groupBy("lang").agg(F.min(F.struct("n", "size", "above")).alias("last"))
@@ -168,6 +210,6 @@ def predicted_language(model: LanguageModel, text: Column) -> Column:
 
     @F.pandas_udf("lang string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.predict(text) for text in texts], columns=["lang", "score"])
+        return pd.DataFrame(shared.value.predict_all(texts), columns=["lang", "score"])
 
     return predict.asNondeterministic()(text)
