@@ -292,6 +292,21 @@ def token_ids(tokenizer: BytePairs, text: Column) -> Column:
     return encode.asNondeterministic()(text)
 
 
+def tokens_and_text(tokenizer: BytePairs, text: Column) -> Column:
+    """A struct of the ``ids`` of each whole text and the ``text`` decoded from them. Doing both
+    in one step spares a second set of Python workers. A null text is like an empty one."""
+    shared = SparkSession.active().sparkContext.broadcast(tokenizer)
+
+    @F.arrow_udf("ids array<int>, text string")
+    def both(texts: pa.Array) -> pa.Array:
+        ids, sizes = shared.value.encode(text.as_py() or "" for text in texts)
+        ends = np.cumsum([0, *sizes], dtype=np.int32)
+        decoded = pa.array((shared.value.decode(ids[a:b]) for a, b in zip(ends[:-1], ends[1:])), pa.string(), size=len(sizes))
+        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(ends, ids), decoded], ["ids", "text"])
+
+    return both.asNondeterministic()(text)
+
+
 def token_text(tokenizer: BytePairs, ids: Column) -> Column:
     """The text of each array of token ids; null for null."""
     shared = SparkSession.active().sparkContext.broadcast(tokenizer.texts)

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.byte_pairs import BytePairs, token_ids, token_text
+from ledgerlake.llm.byte_pairs import BytePairs, tokens_and_text
 from ledgerlake.llm.decontamination import find_contamination, is_contaminated
 from ledgerlake.llm.fingerprints import fingerprint, likeness, map_with_next
 from ledgerlake.llm.html_text import extract_text
@@ -154,12 +154,12 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     decoded from them."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
         tokenizer = BytePairs(file.read())
-    encoded = table(spark, folder, "documents").select("doc_id", token_ids(tokenizer, F.col("text")).alias("ids"))
+    encoded = table(spark, folder, "documents").select("doc_id", tokens_and_text(tokenizer, F.col("text")).alias("t")).select("doc_id", "t.*")
     return encoded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(token_text(tokenizer, F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
 
 
