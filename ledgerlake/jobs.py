@@ -22,6 +22,7 @@ from ledgerlake.operators.overlaps import overlapping_runs
 from ledgerlake.operators.references import check_reference
 from ledgerlake.operators.schema import conform, select_columns_by_type
 from ledgerlake.plans import deals, f101, raw
+from ledgerlake.plans.balance_checks import balance_gaps
 from ledgerlake.plans.extracts import SPECS, STAGING_SPECS, LoadSpec
 from ledgerlake.plans.f101_sheet import compute_sheet
 from ledgerlake.plans.loads import prepare_typed
@@ -248,6 +249,12 @@ def account_turnovers_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     return account_turnovers(*[typed_source(spark, source_dir, SPECS[name]) for name in names])
 
 
+def account_balance_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each recorded account balance is off from the one before it and the postings since."""
+    names = ("ft_balance_f", "ft_posting_f", "md_account_d")
+    return balance_gaps(*[typed_source(spark, source_dir, SPECS[name]) for name in names])
+
+
 def deal_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The appended deals without repeats, each version closed when the next begins."""
     return deals.deal_history(source_table(spark, source_dir, "deal_info"))

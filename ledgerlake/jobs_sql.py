@@ -320,6 +320,27 @@ SELECT oper_date, account_rk, currency_rk, d AS debit_amount, c AS credit_amount
   CAST(c AS DECIMAL(20,2)) * CAST(rate AS DECIMAL(14,6)) AS credit_amount_rub
 FROM w"""
 
+BALANCE_GAPS_SQL = f"""
+WITH p AS ({typed_extract_sql("ft_posting_f")}), a AS ({typed_extract_sql("md_account_d")}),
+b AS (SELECT account_rk, on_date, max(balance_out) AS balance_out FROM ({typed_extract_sql("ft_balance_f")})
+      WHERE on_date IS NOT NULL AND balance_out IS NOT NULL GROUP BY ALL),
+l AS (SELECT *, lag(on_date) OVER w AS previous_date, lag(balance_out) OVER w AS previous_balance
+      FROM b WINDOW w AS (PARTITION BY account_rk ORDER BY on_date)),
+m AS (SELECT debit_account_rk AS account_rk, oper_date, debit_amount AS d, NULL AS c FROM p
+      UNION ALL SELECT credit_account_rk, oper_date, NULL, credit_amount FROM p),
+s AS (
+  SELECT l.*, coalesce(sum(d), 0) AS debit_amount, coalesce(sum(c), 0) AS credit_amount
+  FROM l LEFT JOIN m ON l.account_rk = m.account_rk AND oper_date > previous_date AND oper_date <= on_date
+  WHERE previous_date IS NOT NULL GROUP BY ALL),
+k AS (
+  SELECT s.*, coalesce(arg_max(char_type, data_actual_date) FILTER (WHERE data_actual_date <= on_date),
+    arg_min(char_type, data_actual_date)) AS kind
+  FROM s LEFT JOIN a USING (account_rk) GROUP BY ALL)
+SELECT account_rk, on_date, balance_out, previous_date, previous_balance, debit_amount, credit_amount,
+  balance_out - previous_balance - CASE WHEN kind IN ('А', 'A') THEN debit_amount - credit_amount
+    WHEN kind = 'П' THEN credit_amount - debit_amount END AS difference
+FROM k"""
+
 _DEAL_HISTORY = "SELECT " + ", ".join(DEAL_COLUMNS[:-2]) + """, f AS effective_from_date,
   coalesce((SELECT min(CAST(n.effective_from_date AS DATE)) FROM deal_info n
             WHERE n.deal_rk = h.deal_rk AND CAST(n.effective_from_date AS DATE) > h.f) - 1, CAST(effective_to_date AS DATE))::DATE AS effective_to_date

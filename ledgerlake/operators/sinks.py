@@ -183,19 +183,20 @@ def export_csv(
     Returns the rows written.
     """
     counter = Observation("exported")
-    text = to_export_text(df).observe(counter, F.count(F.lit(1)).alias("rows"))
+    text, rows = to_export_text(df), F.count(F.lit(1)).alias("rows")
+    # Rows are counted after the shuffle: Spark leaves out what lies before one without rows.
     if split_by is not None:
         key = f"{split_by}_part"
-        keyed = text.withColumn(key, F.col(f"`{split_by}`")).repartition(F.col(key))
+        keyed = text.withColumn(key, F.col(f"`{split_by}`")).repartition(F.col(key)).observe(counter, rows)
         _writer_keep(keyed, sep, encoding, key).mode("overwrite").partitionBy(key).csv(path)
         return int(counter.get["rows"])
     if single_file_name is None:
-        _writer(text, sep, encoding).mode("overwrite").csv(path)
+        _writer(text.observe(counter, rows), sep, encoding).mode("overwrite").csv(path)
         return int(counter.get["rows"])
     spark = df.sparkSession
     scratch = f"{path.rstrip('/')}/_export-{uuid.uuid4().hex[:12]}"
     try:
-        _writer(text.repartition(1), sep, encoding).mode("errorifexists").csv(scratch)
+        _writer(text.repartition(1).observe(counter, rows), sep, encoding).mode("errorifexists").csv(scratch)
         parts = list_files(spark, scratch, ".csv")
         if len(parts) != 1:
             raise IOError(f"expected one part file in {scratch}, found {len(parts)}")
