@@ -9,6 +9,8 @@ from ledgerlake.catalog import staged
 
 #: No source is repeated more often than this.
 MAX_REPEATS = 3
+#: Steps in which a source's share of extra copies is set.
+SHARE_STEPS = 4096
 
 
 def word_count(text: Column) -> Column:
@@ -41,6 +43,23 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], max_repeats: in
     )
 
 
+def extra_shares(steps: DataFrame, targets: DataFrame) -> DataFrame:
+    """``targets`` with ``repeats``, how often every document of the source is taken, and
+    ``extra``: those whose draw is below it are taken once more.
+
+    ``steps (source, step, size)`` holds the words of each source by draw. ``extra`` is near the
+    fraction of the source's rate. It is the step at which the words taken so far come
+    nearest to the target, so that a few long documents don't carry a source far off.
+    """
+    so_far = Window.partitionBy("source").orderBy("step")
+    sums = steps.select("source", F.col("step") + 1, F.sum("size").over(so_far)).toDF("of", "end", "words")
+    repeats = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("int")
+    wanted = F.col("target") - F.col("repeats") * F.col("source_size")
+    reached = targets.withColumn("repeats", repeats).join(sums, F.col("source").eqNullSafe(F.col("of")))
+    nearest = reached.groupBy("source", "source_size", "target", "repeats").agg(F.min(F.struct(F.abs(F.col("words") - wanted).alias("off"), "end")).alias("n"))
+    return nearest.select("source", "source_size", "target", "repeats", F.when(F.col("n.off") < wanted, F.col("n.end")).otherwise(0).alias("extra"))
+
+
 def plan_mix(
     docs: DataFrame,
     weights: tuple[float, ...],
@@ -56,18 +75,20 @@ def plan_mix(
     A source's rate is its target over its size in words. A document is taken
     ``floor(rate)`` times, and once more with a probability equal to the fraction,
     decided by a hash of its id, text and ``seed``: reruns agree, and rows repeated
-    whole are decided alike. The stored sizes of the sources tell Spark how small their
-    table is, so that documents are not shuffled to meet it. Null texts have size 0; a source without words has target 0
-    and is not taken. A null source is a source of its own.
+    whole are decided alike. The fraction is adjusted to the sizes that the hashes draw, so a source
+    misses its target by little more than half a document. The stored shares of the sources tell
+    Spark how small their table is, so that documents are not shuffled to meet it. Null texts have
+    size 0; a source without words has target 0 and is not taken. A null source is a source of its own.
     """
-    rows = docs.select(F.struct("*").alias("doc"), word_count(F.col(text_col)).alias("size"), F.col(source_col).alias("source"))
-    sizes = docs.groupBy(F.col(source_col).alias("source")).agg(F.sum(word_count(F.col(text_col))).alias("source_size"))
-    targets = source_targets(staged(sizes, "source-sizes"), weights, max_repeats)
-    joined = rows.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
-    rate = F.least(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)), F.lit(float(max_repeats)))
-    draw = F.pmod(F.xxhash64(F.lit(seed), F.col("doc")[id_col], F.col("doc")[text_col]), F.lit(1 << 52)) / F.lit(float(1 << 52))
-    copies = (F.floor(rate) + F.when(draw < rate - F.floor(rate), 1).otherwise(0)).cast("int")
-    return joined.select("doc", "size", "source_size", "target", copies.alias("copies"))
+    size, source = word_count(F.col(text_col)), F.col(source_col)
+    step = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)), F.lit(SHARE_STEPS)).cast("int")
+    steps = staged(docs.groupBy(source.alias("source"), step.alias("step")).agg(F.sum(size).alias("size")), "source-steps")
+    sizes = steps.groupBy("source").agg(F.sum("size").alias("source_size"))
+    shares = staged(extra_shares(steps, source_targets(sizes, weights, max_repeats)), "source-shares").withColumnRenamed("source", "of")
+    rows = docs.select(F.struct("*").alias("doc"), size.alias("size"), source.alias("source"), step.alias("step"))
+    joined = rows.join(shares, F.col("source").eqNullSafe(F.col("of")))
+    copies = F.col("repeats") + F.when(F.col("step") < F.col("extra"), 1).otherwise(0)
+    return joined.select("doc", "size", "source_size", "target", copies.cast("int").alias("copies"))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...], **options) -> DataFrame:

@@ -97,7 +97,9 @@ def test_mix_reaches_targets(spark):
     assert abs(sums["target"].sum() - sums["size"].sum()) < 1e-3
     assert (sums["target"] <= 3 * sums["size"] + 1e-6).all()
     small = sums[sums["size"] < 30_000]
-    assert (abs(small["taken"] / small["target"] - 1) < 0.1).all()
+    assert (abs(small["taken"] / small["target"] - 1) < 0.02).all()
+    # A source is off by half its longest document at most, and a step of the shares.
+    assert (abs(sums["taken"] - sums["target"]) <= by["size"].max() / 2 + sums["source_size"] / 100).all()
     mixed = mix_sources(docs, (5, 2, 1))
     assert mixed.columns == docs.columns and mixed.count() == planned["copies"].sum()
     assert plan_mix(docs.limit(0), (5, 2, 1)).count() == 0
