@@ -15,9 +15,13 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: A quote opens a value only behind an equals sign; elsewhere it is a character like others.
+_ATTRIBUTES = r"""(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+"""
+#: Drawings end in their own tag, at their end tag, or at an element that no drawing holds.
+_DRAWING = rf"<svg(?![\w-]){_ATTRIBUTES}(?:(?<=/)>|>.*?(?:</svg\s*>|(?=</?(?:article|body|div|footer|h[1-6]|li|main|nav|ol|p|section|table|ul)\b)|\Z))"
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe)\b.*?(?:</\1\s*>|\Z)"
+    rf"|{_DRAWING}|<(/?)([a-z][a-z0-9]*)({_ATTRIBUTES})>|<[!?/][^>]*>",
     re.S | re.I,
 )
 _LABELS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
