@@ -27,16 +27,23 @@ def _spaced_iban(length: int, countries: str) -> str:
 
 #: Formats that are looked for, in order of preference.
 PATTERNS = (
-    r"[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",  # e-mail addresses
-    r"(?<![\w.])\d{4}-\d\d-\d\d(?![\w-])|(?<![\w.])\d\d[./]\d\d[./]\d{4}(?!\w)",  # dates
+    r"[\p{L}\p{N}][\p{L}\p{M}\p{N}._%+-]*+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",  # e-mail addresses
+    r"(?<![\w./-])(?:\d{4}-\d\d-\d\d(?=T\d\d:|(?![\w-]))|\d{4}/\d\d/\d\d(?![\w/])|\d{1,2}([./-])\d{1,2}\1\d{4}(?![\w/-]))",  # dates
+    r"(?<![\w:])(?=[0-9A-Fa-f:]*\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:])",  # IPv6 addresses
     r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)",  # IPv4 addresses
     r"(?<!\w)(?=[0-9a-f]*[a-f])(?=[0-9a-f]*\d)[0-9a-f]{32,}(?!\w)|(?<!\w)(?=[0-9A-F]*[A-F])(?=[0-9A-F]*\d)[0-9A-F]{32,}(?!\w)",  # keys
     rf"(?<!\w)(?=[A-Z]{{2}}\d\d)(?:[A-Z]{{2}}\d\d[A-Z0-9]{{11,30}}|{'|'.join(_spaced_iban(*c) for c in _IBAN_COUNTRIES.items())})(?!\w)",
     r"(?<!\w)(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)",  # telephone numbers
+    r"(?<![\w.])(?:\d{3}\.\d{3}\.\d{4}|\d{4}(?:\.\d{4}){3})(?!\w|\.\d)",  # telephone and card numbers with dots
     r"(?<!\w)\+?\d(?:[ -]?\d){8,18}(?!\w)",  # card, account and other numbers of 9 to 19 digits
 )
 _PATTERN = "|".join(PATTERNS)
-_DATES = {r"^\d{4}-": "yyyy-MM-dd", r"^\d\d\.": "dd.MM.yyyy", r"^\d\d/": "dd/MM/yyyy"}
+#: Notations of dates by their shape, the first that fits.
+_DATES = {r"^\d{4}-": "yyyy-MM-dd", r"^\d{4}/": "yyyy/MM/dd"} | {
+    rf"^{digits}[{sep}]{digits}[{sep}]": sep.join((*parts, "yyyy")) for digits, parts in ((r"\d\d", ("dd", "MM")), (r"\d\d?", ("d", "M"))) for sep in "./-"
+}
+#: Letters beyond ASCII that move within their row.
+_ALPHABETS = ("àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ", "абвгдежзийклмнопрстуфхцчшщъыьэюя", "αβγδεζηθικλμνξοπρστυφχψω")
 _ROUNDS = 8
 #: Dates keep their era of 250 * 292 days, almost two centuries, counted from 1900.
 _DAYS = 250, 292
@@ -48,9 +55,9 @@ def _digest(key: str, *parts: Column) -> Column:
     return F.sha2(F.concat_ws("|", F.lit(key), *parts), 256)
 
 
-def _permuted_text(value: Column, key: str, letters: str = "z") -> Column:
+def _permuted_text(value: Column, key: str, letters: str = "z", alphabets: tuple[str, ...] = ()) -> Column:
     """Each digit and ASCII letter, up to the one named, of one half moves within its class by an amount that
-    the other half decides; the halves take turns. Other characters stay."""
+    the other half decides; the halves take turns. So do letters of ``alphabets``. Other characters stay."""
     half = F.floor(F.length(value) / 2).cast("int")
 
     def shifted(text: Column, digest: Column) -> Column:
@@ -61,6 +68,9 @@ def _permuted_text(value: Column, key: str, letters: str = "z") -> Column:
             for first, last in (("0", "9"), ("a", letters), ("A", letters.upper())):
                 base, size = ord(first), ord(last) - ord(first) + 1
                 moved = F.when(char.between(first, last), F.char(F.pmod(code - base + by, F.lit(size)) + base)).otherwise(moved)
+            for row in alphabets:
+                place = F.instr(F.lit(row), char)
+                moved = F.when(place > 0, F.substring(F.lit(row), F.pmod(place - 1 + by, F.lit(len(row))) + 1, F.lit(1))).otherwise(moved)
             return F.coalesce(moved, char)
 
         return F.array_join(F.transform(F.split(text, ""), one), "")
@@ -98,18 +108,17 @@ def _moved_day(day: Column, key: str) -> Column:
 def _date(value: Column, key: str) -> Column:
     """A date in the same notation; null if the value is no date of the calendar. Dates
     with slashes are read month first if they are none with the day first."""
-    out = F.lit(None).cast("string")
-    for pattern, notation in _DATES.items():
-        moved = _moved_day(F.try_to_timestamp(value, F.lit(notation)).cast("date"), key)
-        out = F.when(value.rlike(pattern), F.date_format(moved, notation)).otherwise(out)
-    month_first = F.try_to_timestamp(value, F.lit("MM/dd/yyyy")).cast("date")
+    notation = F.coalesce(*[F.when(value.rlike(shape), notation) for shape, notation in _DATES.items()])
+    day_first = F.try_to_timestamp(value, notation).cast("date")
+    swapped = F.when(value.rlike(r"^\d\d/\d\d/"), "MM/dd/yyyy").when(value.rlike(r"^\d\d?/\d\d?/"), "M/d/yyyy")
+    month_first = F.try_to_timestamp(value, swapped).cast("date")
 
     def onward(day: Column, turn: Column) -> Column:
         """Moves on until the day is above 12 again, so that no day-first date is met."""
         return F.when((turn > 1) & (F.dayofmonth(day) > 12), day).otherwise(_moved_day(day, key))
 
     moved = F.aggregate(F.sequence(F.lit(1), F.lit(_MOST_MOVES)), month_first, onward)
-    return F.coalesce(out, F.when(value.rlike(r"^\d\d/\d\d/"), F.date_format(moved, "MM/dd/yyyy")))
+    return F.coalesce(F.call_function("date_format", _moved_day(day_first, key), notation), F.call_function("date_format", moved, swapped))
 
 
 def _address(value: Column, key: str) -> Column:
@@ -163,13 +172,13 @@ def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value in any of the formats; null if it is not valid in its
     format, such as a 31st of February."""
     at = F.instr(value, "@")
-    email = F.concat(_permuted_text(F.substring(value, F.lit(1), at - 1), key), F.substring(value, at, F.length(value)))
+    email = F.concat(_permuted_text(F.substring(value, F.lit(1), at - 1), key, alphabets=(*_ALPHABETS, *map(str.upper, _ALPHABETS))), F.substring(value, at, F.length(value)))
     return (
         F.when(at > 0, email)
-        .when(value.rlike(r"^\d{4}-\d\d-\d\d$|^\d\d[./]\d\d[./]\d{4}$"), _date(value, key))
-        .when(value.rlike(r"^\d+\.\d+\.\d+\.\d+$"), _address(value, key))
-        .when(value.rlike(r"^[0-9 -]+$"), _number(value, key))
-        .when(value.rlike("^[0-9a-fA-F]{32,}$"), _permuted_text(value, key, "f"))
+        .when(value.rlike(r"^\d{4}([-/])\d\d\1\d\d$|^\d\d?([./-])\d\d?\2\d{4}$"), _date(value, key))
+        .when(value.rlike(r"^(?:\d{1,3}\.){3}\d{1,3}$"), _address(value, key))
+        .when(value.rlike(r"^[0-9 .-]+$"), _number(value, key))
+        .when(value.rlike("^[0-9a-fA-F]{32,}$|^[0-9a-fA-F]+:[0-9a-fA-F:]+$"), _permuted_text(value, key, "f"))
         .when(value.rlike(r"^[A-Z]{2}\d\d"), _iban(value, key))
         .otherwise(_permuted_text(value, key))
     )

@@ -120,6 +120,15 @@ def test_main_text(spark):
     assert got[1:5] == ["", "", "", "plain text"] and got[6].count("word") == 20_000
 
 
+def test_main_text_beside_loose_markup():
+    long = "It was the first day of the year and all of the shops on the street were closed. " * 2
+    whole = " ".join(long.split())
+    for mark in ("<svg class=icon/>", "<svg class='icon' />", "<svg><text>x</text></svg>", "<img alt='don't panic'>", "<a name=x title=5\"></a>"):
+        assert main_text(f"<article><p>A{mark} b's<p>{long}<p>It's \"so\".</article>") == f"A b's\n{whole}\nIt's \"so\"."
+    assert main_text(f"<article><svg><path d=x><p>{long}</article>") == whole
+    assert main_text(f"<article><p title='a > b'>{long}</article>") == whole
+
+
 def test_main_text_in_wrappers_named_like_frames():
     long = "It was the first day of the year and all of the shops on the street were closed. " * 2
     whole = " ".join(long.split())
@@ -191,6 +200,23 @@ def test_ibans_and_month_first_dates(spark):
     assert (month, day, year) != (12, 25, 1980) and month <= 12 < day
 
 
+def test_other_notations_of_values(spark):
+    """All values are made up for the test or published as examples."""
+    values = [
+        "555.123.4567", "4111.1111.1111.1111", "25-12-1980", "25/3/1980", "1.2.1980", "1980/12/25", "2018-01-01", "5/25/1980",
+        "2001:db8:0:0:0:0:2:1", "2001:db8::2:1", "jörg@example.de", "иван@example.org",
+    ]
+    plain = ["std::cout", "10:20:30", "1.2.3", "v1.22.333", "31-02-2018", "1.5", "a@b", "2018-01-01-x"]
+    texts = [f"x {value}{'T10:00:00' if value == '2018-01-01' else ''}, y" for value in values] + plain
+    got = [r["p"] for r in docs_of(spark, texts).orderBy("doc_id").select(pseudonymized(F.col("text"), "k").alias("p")).collect()]
+    assert [r["n_values"] for r in got] == [1] * len(values) + [0] * len(plain)
+    for value, row in zip(values, got):
+        assert value not in row["text"], value
+        assert [c for c in row["text"] if not c.isalnum()] == [c for c in f"x {value}, y" if not c.isalnum()] or value == "2018-01-01"
+    assert got[6]["text"].endswith("T10:00:00, y") and "ö" not in got[10]["text"][:5]
+    assert [r["text"] for r in got[len(values) :]] == plain
+
+
 def test_pseudonyms_never_meet(spark):
     numbers = spark.range(3000).select(F.format_string("%09d", F.col("id") * 7919).alias("text"))
     days = spark.range(3000).select(F.expr("date_format(date_add(date'1980-01-01', cast(id as int)), 'yyyy-MM-dd')").alias("text"))
