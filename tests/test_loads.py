@@ -1,9 +1,18 @@
 """Date rules of loads, and the table that a deal stream may write to."""
 
+import datetime
+
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerlake.plans.loads import LoadError, prepare_typed
+from ledgerlake.functions.codepages import encodable_in, high_table
+from ledgerlake.functions.types import type_evidence
+from ledgerlake.operators.dates import apply_date_formats
+from ledgerlake.operators.sinks import export_csv
+from ledgerlake.plans.extracts import bind_text, scan_files
+from ledgerlake.plans.loads import LoadError, count_date_texts, lost_values, prepare_typed
 from ledgerlake.schemas import schema_of
+from ledgerlake.sources.records import COMMA_CP1251
 from ledgerlake.streaming.deal_files import create_stream_target
 
 
@@ -20,3 +29,10 @@ def test_stream_refuses_a_table_over_another_folder(spark, layers, tmp_dir):
     create_stream_target(spark, table, f"{tmp_dir}/deals/")
     with pytest.raises(ValueError, match="not the stream's folder"):
         create_stream_target(spark, table, f"{tmp_dir}/elsewhere")
+
+
+def test_lost_values_come_from_the_counted_date_texts(spark):
+    rows = spark.createDataFrame([("2018-01-31", "1"), ("2018-02-30", "2"), ("2018-02-30", "3"), (None, "4")], "day string, n string")
+    counted = count_date_texts(rows, schema_of("day date, n bigint"), ["day"])
+    assert sorted((r.day or "", r.texts, r.c0) for r in counted.collect()) == [("", 1, 0), ("2018-01-31", 1, 0), ("2018-02-30", 2, 0)]
+    assert [tuple(r) for r in lost_values(counted, {"day": "Y-M-D"}).collect()] == [("day", "2018-02-30", 2)]
