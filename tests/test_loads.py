@@ -36,3 +36,10 @@ def test_lost_values_come_from_the_counted_date_texts(spark):
     counted = count_date_texts(rows, schema_of("day date, n bigint"), ["day"])
     assert sorted((r.day or "", r.texts, r.c0) for r in counted.collect()) == [("", 1, 0), ("2018-01-31", 1, 0), ("2018-02-30", 2, 0)]
     assert [tuple(r) for r in lost_values(counted, {"day": "Y-M-D"}).collect()] == [("day", "2018-02-30", 2)]
+
+
+def test_packed_extracts_load_as_plain_ones(spark, tmp_dir):
+    rows = [("1", 'Вклад "Онлайн"'), ("2", "два\nряда"), ("3", None)]
+    export_csv(spark.createDataFrame(rows, "a string, b string").repartition(2), f"{tmp_dir}/packed", encoding="cp1251", compression="gzip")
+    records = scan_files(spark, f"{tmp_dir}/packed/*.csv.gz", COMMA_CP1251).checked_records()
+    assert sorted(map(tuple, bind_text(records, ["a", "b"]).collect())) == rows
