@@ -31,6 +31,14 @@ def test_stream_refuses_a_table_over_another_folder(spark, layers, tmp_dir):
         create_stream_target(spark, table, f"{tmp_dir}/elsewhere")
 
 
+def test_a_filter_on_a_converted_date_stays_cheap(spark):
+    texts = ["1.2.2018", " 01.02.2018 03:04:05.5 ", "31.02.2018", "01.02.2018 24:00:00", "1-2-2018", None]
+    dated = apply_date_formats(spark.createDataFrame([(t,) for t in texts], "day string"), {"day": "D.M.Y"}).where("day IS NOT NULL")
+    plan = dated._jdf.queryExecution().optimizedPlan().toString()
+    assert 1 <= plan.count("RLIKE") <= 2 and "split(" not in plan
+    assert sorted(r.day for r in dated.collect()) == [datetime.datetime(2018, 2, 1), datetime.datetime(2018, 2, 1, 3, 4, 5, 500000)]
+
+
 def test_lost_values_come_from_the_counted_date_texts(spark):
     rows = spark.createDataFrame([("2018-01-31", "1"), ("2018-02-30", "2"), ("2018-02-30", "3"), (None, "4")], "day string, n string")
     counted = count_date_texts(rows, schema_of("day date, n bigint"), ["day"])
