@@ -46,6 +46,22 @@ def test_lost_values_come_from_the_counted_date_texts(spark):
     assert [tuple(r) for r in lost_values(counted, {"day": "Y-M-D"}).collect()] == [("day", "2018-02-30", 2)]
 
 
+def test_only_whole_numbers_are_cast_to_find_a_type(spark):
+    texts = ["7", "-0", "x", "9223372036854775808", "1.5", None]
+    found = spark.createDataFrame([(t,) for t in texts], "value string").agg(*[c.alias(k) for k, c in type_evidence(F.col("value")).items()])
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "CASE WHEN" in plan
+    assert found.first().asDict() == {"non_null": 5, "bigint": 2, "number": 4, "too_long": 1, "boolean": 0}
+
+
+def test_characters_of_a_code_page_are_checked_without_listing_them(spark):
+    page = high_table("cp1251")[1]
+    rows = spark.createDataFrame([(t,) for t in (page, "a\n\x7f", "", "☃", "я\x98", "é")], "value string")
+    checked = rows.select(encodable_in(F.col("value"), "cp1251").alias("ok"))
+    assert [r.ok for r in checked.collect()] == [True, True, True, False, False, False]
+    assert "{0410}" not in checked._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_packed_extracts_load_as_plain_ones(spark, tmp_dir):
     rows = [("1", 'Вклад "Онлайн"'), ("2", "два\nряда"), ("3", None)]
     export_csv(spark.createDataFrame(rows, "a string, b string").repartition(2), f"{tmp_dir}/packed", encoding="cp1251", compression="gzip")
