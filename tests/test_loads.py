@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.codepages import encodable_in, high_table
 from ledgerlake.functions.types import type_evidence
 from ledgerlake.operators.dates import apply_date_formats
+from ledgerlake.operators.schema import conform
 from ledgerlake.operators.sinks import export_csv
 from ledgerlake.plans.extracts import bind_text, scan_files
 from ledgerlake.plans.loads import LoadError, count_date_texts, lost_values, prepare_typed
@@ -67,3 +68,12 @@ def test_packed_extracts_load_as_plain_ones(spark, tmp_dir):
     export_csv(spark.createDataFrame(rows, "a string, b string").repartition(2), f"{tmp_dir}/packed", encoding="cp1251", compression="gzip")
     records = scan_files(spark, f"{tmp_dir}/packed/*.csv.gz", COMMA_CP1251).checked_records()
     assert sorted(map(tuple, bind_text(records, ["a", "b"]).collect())) == rows
+
+
+def test_whole_numbers_are_cast_without_decimals(spark):
+    texts = ["007", "999999999999999999", "9223372036854775807", "-3", "2.5", "9223372036854775808", "x", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "n string")
+    cast = conform(rows, schema_of("n bigint"), strict=False)
+    assert [r.n for r in cast.collect()] == [7, 999999999999999999, 9223372036854775807, -3, 3, None, None, None]
+    assert "RLIKE" in cast._jdf.queryExecution().optimizedPlan().toString()
+    assert [r.n for r in conform(rows, schema_of("n int"), strict=False).collect()] == [7, None, None, -3, 3, None, None, None]
