@@ -13,9 +13,10 @@ version, and rows of accounts without any version are reported as roubles under
 ledger account ``00000``, so no amount is lost. Chapter and characteristic come from the
 ledger chart version in force at the month start. The ``r_`` columns stay null.
 
-Plan shape for large inputs: postings are unpivoted to one row per account and side and
-pre-aggregated per account and day before any join, so a hot account costs one row per
-day, not one per posting. Exchange rates are expanded to one row per currency and day of
+Plan shape for large inputs: either side of a posting takes its account's ledger account
+and currency where it is read, as long as the accounts are few enough to be sent to all
+tasks. Only sums per ledger account, currency and day are then shuffled and converted, not
+one row per account and day. Exchange rates are expanded to one row per currency and day of
 the data and joined by equality. Spark picks the joins from measured sizes.
 Conflicting rows for the same key are resolved deterministically: exact copies count
 once; a rate holds until the next begins, and the larger of two that begin on one day
@@ -28,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.plans.f101 import RUB_CODES
-from ledgerlake.plans.turnovers import AMOUNT_TYPE, FIRST_DAY, daily_turnovers, in_force, rates_by_day, versions
+from ledgerlake.plans.turnovers import AMOUNT_TYPE, FIRST_DAY, in_force, posting_sides, rates_by_day, versions
 from ledgerlake.schemas import DM_F101_ROUND_F
 
 #: Ledger account of rows whose account is not in the account table.
@@ -43,9 +44,8 @@ def _rub_val(amount: Column, rub: Column, rate: Column) -> tuple[Column, Column]
     return rub_part, val_part
 
 
-def _with_account(daily: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
-    """Attach ledger account, rouble flag and day rate to ``(account_rk, day, ...)``;
-    ``rates`` holds one row per currency and day."""
+def _with_account(daily: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Attach ledger account, rouble flag and currency to ``(account_rk, day, ...)``."""
     acc = accounts.select(
         F.col("account_rk").alias("acc_rk"),
         F.substring("account_number", 1, 5).alias("ledger"),
@@ -55,18 +55,17 @@ def _with_account(daily: DataFrame, accounts: DataFrame, rates: DataFrame) -> Da
     ).dropDuplicates(["acc_rk", "data_actual_date"])
     acc = versions(acc, "acc_rk", "data_actual_date", FIRST_DAY)
     joined = daily.join(acc, (F.col("account_rk") == F.col("acc_rk")) & in_force(F.col("day")), "left")
-    joined = joined.select(
+    return joined.select(
         *daily.columns,
         F.coalesce("ledger", F.lit(UNKNOWN_ACCOUNT)).alias("ledger_account"),
         F.coalesce("rub", F.lit(True)).alias("rub"),
         "currency_rk",
     )
-    joined = joined.join(
-        rates,
-        (joined["currency_rk"] == rates["rate_currency_rk"]) & (joined["day"] == rates["rate_day"]),
-        "left",
-    )
-    return joined
+
+
+def _with_rate(daily: DataFrame, rates: DataFrame) -> DataFrame:
+    """Attach the day's rate; ``rates`` holds one row per currency and day."""
+    return daily.join(rates, (daily["currency_rk"] == rates["rate_currency_rk"]) & (daily["day"] == rates["rate_day"]), "left")
 
 
 def compute_sheet(
@@ -80,7 +79,8 @@ def compute_sheet(
     balances = balances.where(F.col("on_date").isNotNull())
     days = postings.select(F.col("oper_date").alias("day")).union(balances.select("on_date"))
     rate_dim = rates_by_day(rates, days)
-    t = _with_account(daily_turnovers(postings), accounts, rate_dim)
+    moved = _with_account(posting_sides(postings), accounts).groupBy("ledger_account", "rub", "currency_rk", "day")
+    t = _with_rate(moved.agg(F.sum("deb").alias("deb"), F.sum("cre").alias("cre")), rate_dim)
     deb_rub, deb_val = _rub_val(F.col("deb"), F.col("rub"), F.col("rate"))
     cre_rub, cre_val = _rub_val(F.col("cre"), F.col("rub"), F.col("rate"))
     turns = t.groupBy("ledger_account", F.trunc("day", "month").alias("from_date")).agg(
@@ -95,7 +95,7 @@ def compute_sheet(
         .groupBy("account_rk", F.col("on_date").alias("day"))
         .agg(F.max("balance_out").alias("bal"))
     )
-    b = _with_account(daily_bal, accounts, rate_dim)
+    b = _with_rate(_with_account(daily_bal, accounts), rate_dim)
     bal_rub, bal_val = _rub_val(F.col("bal"), F.col("rub"), F.col("rate"))
     by_day = b.groupBy("ledger_account", "day").agg(F.sum(bal_rub).alias("rub"), F.sum(bal_val).alias("val"))
     opening = by_day.where(F.dayofmonth(F.date_add("day", 1)) == 1).select(

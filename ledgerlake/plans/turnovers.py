@@ -49,9 +49,9 @@ def rates_by_day(rates: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
-def daily_turnovers(postings: DataFrame) -> DataFrame:
-    """``(account_rk, day, deb, cre)``: the debit and credit sums of every account and day
-    with a dated posting; null where a side has no amount."""
+def posting_sides(postings: DataFrame) -> DataFrame:
+    """``(account_rk, day, deb, cre)``: a row for either side of each dated posting, with the
+    amount of the other side null."""
     none = F.lit(None).cast(AMOUNT_TYPE)
     sides = F.explode(
         F.array(
@@ -59,13 +59,14 @@ def daily_turnovers(postings: DataFrame) -> DataFrame:
             F.struct(F.col("credit_account_rk").alias("account_rk"), none.alias("deb"), F.col("credit_amount").alias("cre")),
         )
     )
-    return (
-        postings.where(F.col("oper_date").isNotNull())
-        .select(F.col("oper_date").alias("day"), sides.alias("s"))
-        .select("day", "s.*")
-        .groupBy("account_rk", "day")
-        .agg(F.sum("deb").alias("deb"), F.sum("cre").alias("cre"))
-    )
+    dated = postings.where(F.col("oper_date").isNotNull())
+    return dated.select(F.col("oper_date").alias("day"), sides.alias("s")).select("s.account_rk", "day", "s.deb", "s.cre")
+
+
+def daily_turnovers(postings: DataFrame) -> DataFrame:
+    """``(account_rk, day, deb, cre)``: the debit and credit sums of every account and day
+    with a dated posting; null where a side has no amount."""
+    return posting_sides(postings).groupBy("account_rk", "day").agg(F.sum("deb").alias("deb"), F.sum("cre").alias("cre"))
 
 
 def account_turnovers(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:

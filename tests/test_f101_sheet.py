@@ -1,8 +1,10 @@
 """The computed form 101 sheet holds every dated amount."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
+from ledgerlake import schemas
 from ledgerlake.plans.f101_sheet import UNKNOWN_ACCOUNT, compute_sheet
 
 
@@ -43,3 +45,11 @@ def test_no_amount_is_lost(spark):
     assert sheet["40820"]["turn_cre_val"] == Decimal("60.2468")
     assert sheet["40820"]["balance_out_val"] == Decimal("45.1851")
     assert sheet["40817"]["chapter"] == "B"
+
+
+def test_postings_are_summed_by_ledger_account(spark):
+    tables = (schemas.FT_BALANCE_F, schemas.FT_POSTING_F, schemas.MD_ACCOUNT_D, schemas.MD_EXCHANGE_RATE_D, schemas.MD_LEDGER_ACCOUNT_S)
+    sheet = compute_sheet(*[spark.createDataFrame([], table) for table in tables])
+    plan = sheet._jdf.queryExecution().analyzed().toString()
+    sums = re.findall(r"Aggregate \[([^\]]*)\], \[[^\n]*sum\(deb#", plan)
+    assert sums and all("ledger_account" in keys and "account_rk" not in keys for keys in sums)
