@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -213,3 +214,14 @@ def test_quotes_anywhere_match_python_csv(spark):
 
 def test_products_keep_names_that_look_like_missing_values():
     assert SPECS["product"].null_tokens == SPECS["dm_f101_round_f_v2"].null_tokens == ("",)
+
+
+def test_records_of_a_file_stay_in_many_tasks(spark):
+    scan = scan_records(lines_frame(spark, {"f": b'a,b\n1,"x\ny"\n2,z'}), Dialect(",", "utf-8"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = scan.checked_records()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin [file_name#" in plan and not re.search(r"SortMergeJoin \[file_name#\d+\]", plan)
