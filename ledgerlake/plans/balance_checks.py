@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.plans.turnovers import AMOUNT_TYPE, FIRST_DAY, daily_turnovers, in_force, versions
+from ledgerlake.plans.turnovers import AMOUNT_TYPE, FIRST_DAY, in_force, posting_sides, versions
 
 #: Kinds of accounts: debits add to active ones (also written with a Latin A), credits to passive ones.
 ACTIVE, PASSIVE = ("А", "A"), ("П",)
@@ -18,18 +18,15 @@ def balance_gaps(balances: DataFrame, postings: DataFrame, accounts: DataFrame)
 
     Of several balances of one day the larger counts. The account version that began last up to
     the day tells whether the account is active or passive; without either, the difference is null.
-    Balances and postings are reduced to one row per account and day before they meet, so that a
-    busy account costs a row a day, and running sums replace a join by date range.
+    Balances and postings are reduced together to one row per account and day, so that a busy
+    account costs a row a day, and running sums replace a join by date range.
     """
-    recorded = (
-        balances.where("on_date IS NOT NULL AND balance_out IS NOT NULL AND account_rk IS NOT NULL")
-        .groupBy("account_rk", F.col("on_date").alias("day")).agg(F.max("balance_out").alias("balance_out"))
-    )
+    recorded = balances.where("on_date IS NOT NULL AND balance_out IS NOT NULL AND account_rk IS NOT NULL")
     none = F.lit(None).cast(AMOUNT_TYPE)
-    days = recorded.select("account_rk", "day", "balance_out", none.alias("deb"), none.alias("cre")).unionByName(
-        daily_turnovers(postings).select("account_rk", "day", none.alias("balance_out"), "deb", "cre")
+    days = recorded.select("account_rk", F.col("on_date").alias("day"), "balance_out", none.alias("deb"), none.alias("cre")).unionByName(
+        posting_sides(postings).select("account_rk", "day", none.alias("balance_out"), "deb", "cre")
     )
-    days = days.groupBy("account_rk", "day").agg(*[F.max(c).alias(c) for c in ("balance_out", "deb", "cre")])
+    days = days.groupBy("account_rk", "day").agg(F.max("balance_out").alias("balance_out"), F.sum("deb").alias("deb"), F.sum("cre").alias("cre"))
     by_day = Window.partitionBy("account_rk").orderBy("day")
     upto = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     summed = days.select(

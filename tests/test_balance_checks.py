@@ -1,6 +1,7 @@
 """Balances rolled forward with postings, compared with sums over every posting."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 from ledgerlake.plans.balance_checks import balance_gaps
@@ -37,3 +38,9 @@ def test_gaps_equal_sums_over_every_posting(spark):
 def test_no_rows_give_no_gaps(spark):
     empty = [spark.createDataFrame([], schema) for schema in (FT_BALANCE_F, FT_POSTING_F, MD_ACCOUNT_D)]
     assert balance_gaps(*empty).collect() == []
+
+
+def test_balances_and_postings_are_grouped_once(spark):
+    tables = [spark.createDataFrame(rows, schema) for rows, schema in ((BALANCES, FT_BALANCE_F), (POSTINGS, FT_POSTING_F), (ACCOUNTS, MD_ACCOUNT_D))]
+    plan = balance_gaps(*tables)._jdf.queryExecution().analyzed().toString()
+    assert len(re.findall(r"Aggregate \[account_rk#\d+L?, day#\d+\]", plan)) == 1

@@ -1,6 +1,7 @@
 """Date rules of loads, and the table that a deal stream may write to."""
 
 import datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,3 +78,14 @@ def test_whole_numbers_are_cast_without_decimals(spark):
     assert [r.n for r in cast.collect()] == [7, 999999999999999999, 9223372036854775807, -3, 3, None, None, None]
     assert "RLIKE" in cast._jdf.queryExecution().optimizedPlan().toString()
     assert [r.n for r in conform(rows, schema_of("n int"), strict=False).collect()] == [7, None, None, -3, 3, None, None, None]
+
+
+def test_plain_amounts_are_checked_by_their_form(spark):
+    exact = ["1.5", "-0.10", "123456789012345.12345678", "7", ".5", "5.", "1e2", "+3"]
+    refused = ["1234567890123456", "1.123456789", "1,5", "x", "1.5.1"]
+    texts = spark.createDataFrame([(t,) for t in exact + refused + [None]], "amount string")
+    target = schema_of("amount decimal(23,8)")
+    assert [r.amount for r in conform(texts, target, strict=False).collect()] == [Decimal(t) for t in exact] + [None] * (len(refused) + 1)
+    counted = count_date_texts(texts, target, [])
+    assert counted.first()["c0"] == len(refused)
+    assert "RLIKE" in counted._jdf.queryExecution().optimizedPlan().toString()
