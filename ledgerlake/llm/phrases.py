@@ -5,7 +5,8 @@ Every position of the texts begins one window, the longest phrase that can matte
 padded with nulls. Only these windows are counted; a rollup over their columns then adds up
 the counts of all shorter phrases. To keep the windows few, they end before a word with
 which no frequent phrase can go on: all parts of a frequent phrase are frequent themselves.
-So words are counted first, then pairs and triples of frequent words, then the windows.
+So words are counted first, then pairs of frequent words, triples of frequent pairs, and the
+windows last.
 """
 
 from __future__ import annotations
@@ -152,24 +153,25 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from map(named, chunks.rest())
 
 
-def _count_runs(frequent: Callable[[], np.ndarray]) -> Callable:
-    """``(key, n)`` for the pairs and triples of frequent words of a task."""
+def _count_runs(frequent: Callable[[], np.ndarray], size: int = 2) -> Callable:
+    """``(key, n)`` for the pairs of frequent words of a task or, with ``size`` 3 and a screen of
+    frequent pairs, for the triples made of two."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = _Chunks(batches, 3)
-
-        def named(rows: np.ndarray) -> pa.RecordBatch:
-            keys = chunks.keys(*rows[:-1])
-            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(rows[-1], pa.int64())], ["key", "n"])
-
+        chunks = _Chunks(batches, size)
         for langs, words, starts in chunks:
-            kept = np.append((words != 0) & _is_in(frequent(), chunks.keys(langs, words)), [False, False])
-            both = np.flatnonzero(kept[:starts] & kept[1 : starts + 1])
-            # A pair is a triple with a pause in the end.
-            third = np.where(kept[both + 2], np.append(words, [0, 0])[both + 2], 0)
-            rows = _distinct([langs[both], words[both], words[both + 1], third, np.ones(len(both))])
-            for part in (rows[[0, 1, 2, 4]], rows[:, rows[3] > 0]):
-                yield named(_distinct(list(part)) if len(part) == 4 else part)
+            padded = np.append(words, np.zeros(size, np.int32))
+            whole = padded != 0
+            if size == 3:
+                whole[:-1] &= whole[1:]
+            parts = np.flatnonzero(whole[:-1])
+            parts = parts[_is_in(frequent(), chunks.keys(langs[parts], *(padded[parts + k] for k in range(size - 1))))]
+            found = np.zeros(len(padded), bool)
+            found[parts] = True
+            both = np.flatnonzero(found[:starts] & found[1 : starts + 1])
+            rows = _distinct([langs[both], *(padded[both + k] for k in range(size)), np.ones(len(both))])
+            keys = chunks.keys(*rows[:-1])
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(rows[-1], pa.int64())], ["key", "n"])
 
     return count
 
@@ -231,9 +233,14 @@ def count_phrases(texts: DataFrame, min_count: int, longest: int = LONGEST) -> t
     often = F.sum("n").alias("n")
     words = staged(texts.mapInArrow(_count_words, "lang string, key bigint, n bigint").groupBy("lang", "key").agg(often), "words")
     single = _screen(words.where(F.col("n") >= min_count))
-    known = share(single)
-    runs = texts.mapInArrow(_count_runs(lambda: known.value), "key bigint, n bigint").groupBy("key").agg(often)
-    screens = share((single, _screen(runs.where(F.col("n") >= min_count))))
+
+    def frequent_runs(parts: np.ndarray, size: int) -> np.ndarray:
+        known = share(parts)
+        runs = texts.mapInArrow(_count_runs(lambda: known.value, size), "key bigint, n bigint").groupBy("key").agg(often)
+        return _screen(runs.where(F.col("n") >= min_count))
+
+    pairs = frequent_runs(single, 2)
+    screens = share((single, pairs | frequent_runs(pairs, 3)))
     columns = _columns(longest)
     schema = f"lang string, {', '.join(f'{name} string' for name in columns)}, n bigint"
     windows = texts.mapInArrow(_count_windows(longest, lambda: screens.value), schema)

@@ -90,3 +90,15 @@ def test_texts_without_words_have_no_phrases(spark):
     docs = spark.createDataFrame([(None, None), ("en", ""), ("en", ".,;")], "lang string, text string")
     assert find_collocations(docs, min_count=1).count() == 0
     assert find_collocations(docs.limit(0), min_count=1).count() == 0
+
+
+def test_only_triples_of_frequent_pairs_are_counted():
+    batch = pa.RecordBatch.from_arrays([pa.array(["en", "en"]), pa.array(["a b c d", "b c d. a b"])], ["lang", "text"])
+    everything, nothing = np.full(8, 255, np.uint8), np.zeros(8, np.uint8)
+
+    def counts(screen, size):
+        return sorted(n for part in phrases._count_runs(lambda: screen, size)(iter([batch])) for n in part["n"].to_pylist())
+
+    assert counts(everything, 2) == [2, 2, 2]
+    assert counts(everything, 3) == [1, 2]
+    assert counts(nothing, 2) == counts(nothing, 3) == []
