@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -89,7 +90,7 @@ def _span_codes(hashes: PrefixHashes) -> str:
     edges = np.array([at for start, end in zip(cuts, cuts[1:]) for at in range(start, end, _LONGEST_SPAN)] + [n], np.int64)
     start, end = edges[:-1], edges[1:]
     codes = (sums[end] - sums[start]) % prime * inverses[start] % prime & 0xFFFFF
-    return "".join(f"{code:08x}" for code in ((end - start) << 20 | codes).tolist())
+    return ((end - start) << 20 | codes).astype(">u4").tobytes().hex()
 
 
 def _spans_between(codes: str, start: int, end: int) -> Counter:
@@ -103,9 +104,13 @@ def _spans_between(codes: str, start: int, end: int) -> Counter:
     return found
 
 
+@lru_cache(maxsize=2)
 def fingerprint(text: str) -> str:
     """The size in hex, the hash of the whole text, four hex digits for each beginning and
-    each ending, then eight for each span between cuts. Equal texts have equal fingerprints."""
+    each ending, then eight for each span between cuts. Equal texts have equal fingerprints.
+
+    The last two are kept: in a walk through texts that compares each with the next, every
+    text comes up twice."""
     hashes = PrefixHashes(text)
     n, lengths = hashes.size, np.array(_lengths(hashes.size), np.int64)
     whole = hashes.sums[0][n] << 31 ^ hashes.sums[1][n]
@@ -113,9 +118,9 @@ def fingerprint(text: str) -> str:
     tails = np.zeros(len(lengths), np.int64)
     for which, prime in enumerate(_PRIMES):
         sums, start = hashes.sums[which], n - lengths
-        inverse = np.array([pow(_INVERSES[which], int(s), prime) for s in start], np.int64)
-        tails ^= ((sums[n] - sums[start]) % prime * inverse % prime) >> 8 * which
-    codes = "".join(f"{code & 0xFFFF:04x}" for code in [*heads.tolist(), *tails.tolist()])
+        inverses = _power_table(which, n + 1, _INVERSES)
+        tails ^= ((sums[n] - sums[start]) % prime * inverses[start] % prime) >> 8 * which
+    codes = (np.concatenate([heads, tails]) & 0xFFFF).astype(">u2").tobytes().hex()
     return f"{n:x}-{int(whole):016x}-{codes}-{_span_codes(hashes)}"
 
 

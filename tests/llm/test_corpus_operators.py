@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from ledgerlake.llm import fingerprints
 from ledgerlake.llm.components import connected_components
 from ledgerlake.llm.fingerprints import PrefixHashes, fingerprint, likeness, map_with_next
 from ledgerlake.llm.mixing import mix_sources, plan_mix
@@ -129,6 +130,15 @@ def test_likeness_counts_the_middle():
     assert len(fingerprint("long " * 40_000)) < 2000
 
 
+def test_texts_are_hashed_once_in_a_walk(monkeypatch):
+    hashed = []
+    monkeypatch.setattr(fingerprints, "PrefixHashes", lambda text: hashed.append(text) or PrefixHashes(text))
+    texts = [f"text number {i} of a walk" for i in range(5)]
+    for text, following in zip(texts, texts[1:]):
+        fingerprint(text), fingerprint(text + following), fingerprint(following)
+    assert len(hashed) == len(set(hashed)) == 9
+
+
 def test_next_documents(spark):
     texts = ["a", "bé", None, "", "long " * 40_000, "f"]
     docs = docs_of(spark, texts).repartition(3)
