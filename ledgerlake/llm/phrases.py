@@ -1,19 +1,20 @@
 """Finds the set phrases of each language: words that stand together far more often than
 their frequencies explain.
 
-Every position of the texts begins one window, the longest phrase that can matter there,
-padded with nulls. Only these windows are counted; a rollup over their columns then adds up
-the counts of all shorter phrases. To keep the windows few, they end before a word with
-which no frequent phrase can go on: all parts of a frequent phrase are frequent themselves.
-So words are counted first, then pairs of frequent words, triples of frequent pairs, and the
-windows last.
+All parts of a frequent phrase are frequent themselves. So words are counted first, then
+pairs of frequent words, as two places in the sorted list of these words, and then triples of
+frequent pairs. Longer phrases begin with a frequent triple: each position of one begins a
+window, the longest phrase that can matter there, padded with nulls. A rollup over the
+columns of the windows adds up the counts of the shorter phrases in them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ UNKNOWN = "und"
 #: Positions that a task reads at once, distinct rows that it holds, distinct words that it
 #: numbers, and bytes that it splits.
 _CHUNK, _ROWS, _NUMBERED, _SLICE = 1 << 20, 1 << 21, 1 << 20, 1 << 20
-#: Screens of frequent words and pairs have this many blocks of 32,768 bits: 8 MB, whatever
+#: Screens of frequent pairs and triples have this many blocks of 32,768 bits: 8 MB, whatever
 #: the size of the corpus.
 _BLOCKS = 2_048
 _BREAK = b"."
@@ -117,10 +118,27 @@ class _Chunks:
         """A hash for each word, or run of words, of a language."""
         if len(self.hashes[1]) < len(self.numbers) or len(self.hashes[0]) < len(self.names):
             self.hashes = word_hashes([name.encode() for name in self.names]), word_hashes(list(self.numbers))
-        found = self.hashes[0][langs]
-        for word in words:
-            found = mixed(found * np.uint64(0x9E3779B97F4A7C15) + self.hashes[1][word])
-        return found
+        return _run_keys(self.hashes[0][langs], *(self.hashes[1][word] for word in words))
+
+    def named(self, rows: np.ndarray) -> pa.RecordBatch:
+        """Counted rows with the names of their languages and words, null for no word."""
+        used, at = np.unique(rows[1:-1], return_inverse=True)
+        every = list(self.numbers)
+        words = pa.array([every[word] if word else None for word in used.tolist()], pa.binary()).cast(pa.string())
+        columns = [words.take(pa.array(column)) for column in at.reshape(len(rows) - 2, -1)]
+        lang = pa.array(list(self.names), pa.string()).take(pa.array(rows[0]))
+        return pa.RecordBatch.from_arrays([lang, *columns, pa.array(rows[-1], pa.int64())], ["lang", *_columns(len(columns)), "n"])
+
+
+def _run_keys(found: np.ndarray, *words: np.ndarray) -> np.ndarray:
+    for word in words:
+        found = mixed(found * np.uint64(0x9E3779B97F4A7C15) + word)
+    return found
+
+
+def _keys_of(*names: pd.Series) -> pd.Series:
+    """The hash that ``_Chunks.keys`` gives to a language and words."""
+    return pd.Series(_run_keys(*(word_hashes([name.encode() for name in column]) for column in names)).view(np.int64))
 
 
 def _distinct(columns: list[np.ndarray]) -> np.ndarray:
@@ -139,18 +157,30 @@ def _is_in(screen: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(lang, key, n)`` for the words of a task."""
+    """``(lang, w1, n)`` for the words of a task."""
     chunks = _Chunks(batches, 1)
-
-    def named(rows: np.ndarray) -> pa.RecordBatch:
-        langs, words, n = rows
-        lang = pa.array(list(chunks.names), pa.string()).take(pa.array(langs))
-        return pa.RecordBatch.from_arrays([lang, pa.array(chunks.keys(langs, words).view(np.int64)), pa.array(n, pa.int64())], ["lang", "key", "n"])
-
     for langs, words, _ in chunks:
         kept = words != 0
-        yield from map(named, chunks.counted(langs[kept], [words[kept]]))
-    yield from map(named, chunks.rest())
+        yield from map(chunks.named, chunks.counted(langs[kept], [words[kept]]))
+    yield from map(chunks.named, chunks.rest())
+
+
+def _count_pairs(frequent: Callable[[], np.ndarray]) -> Callable:
+    """``(pair, n)`` for the pairs of frequent words of a task. A pair holds the places of its words
+    in ``frequent``, the sorted keys of these words and a last one that is no word's."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks = _Chunks(batches, 2)
+        for langs, words, starts in chunks:
+            known, keys = frequent(), chunks.keys(langs, words)
+            places = np.searchsorted(known, keys)
+            found = (words != 0) & (known[places] == keys)
+            both = np.flatnonzero(found[:-1] & found[1:])
+            both = both[both < starts]
+            pairs, n = np.unique(places[both] << 32 | places[both + 1], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs, pa.int64()), pa.array(n, pa.int64())], ["pair", "n"])
+
+    return count
 
 
 def _count_runs(frequent: Callable[[], np.ndarray], size: int = 2) -> Callable:
@@ -159,6 +189,10 @@ def _count_runs(frequent: Callable[[], np.ndarray], size: int = 2) -> Callable:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = _Chunks(batches, size)
+
+        def keyed(rows: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(chunks.keys(*rows[:-1]).view(np.int64)), pa.array(rows[-1], pa.int64())], ["key", "n"])
+
         for langs, words, starts in chunks:
             padded = np.append(words, np.zeros(size, np.int32))
             whole = padded != 0
@@ -169,44 +203,33 @@ def _count_runs(frequent: Callable[[], np.ndarray], size: int = 2) -> Callable:
             found = np.zeros(len(padded), bool)
             found[parts] = True
             both = np.flatnonzero(found[:starts] & found[1 : starts + 1])
-            rows = _distinct([langs[both], *(padded[both + k] for k in range(size)), np.ones(len(both))])
-            keys = chunks.keys(*rows[:-1])
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(rows[-1], pa.int64())], ["key", "n"])
+            yield from map(keyed, chunks.counted(langs[both], [padded[both + k] for k in range(size)]))
+        yield from map(keyed, chunks.rest())
 
     return count
 
 
 def _count_windows(size: int, frequent: Callable[[], tuple[np.ndarray, np.ndarray]]) -> Callable:
-    """``(lang, w1, ..., n)`` for the windows of a task that begin with a frequent word and go on
-    as long as pairs and triples are frequent."""
+    """``(lang, w1, ..., n)`` for the windows of a task that begin with a frequent triple and go on
+    as long as triples are frequent. ``frequent`` gives the screens of pairs and triples."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = _Chunks(batches, size)
-
-        def named(rows: np.ndarray) -> pa.RecordBatch:
-            used, at = np.unique(rows[1:-1], return_inverse=True)
-            every = list(chunks.numbers)
-            words = pa.array([every[word] if word else None for word in used.tolist()], pa.binary()).cast(pa.string())
-            columns = [words.take(pa.array(column)) for column in at.reshape(size, -1)]
-            lang = pa.array(list(chunks.names), pa.string()).take(pa.array(rows[0]))
-            return pa.RecordBatch.from_arrays([lang, *columns, pa.array(rows[-1], pa.int64())], ["lang", *_columns(size), "n"])
-
         for langs, words, starts in chunks:
-            single, runs = frequent()
-            begins = np.flatnonzero((words[:starts] != 0) & _is_in(single, chunks.keys(langs[:starts], words[:starts])))
+            pairs, triples = frequent()
             padded = np.append(words, np.zeros(size, np.int32))
-            pairs = np.flatnonzero((padded[:-1] != 0) & (padded[1:] != 0))
-            pairs = pairs[_is_in(runs, chunks.keys(langs[pairs], padded[pairs], padded[pairs + 1]))]
-            triples = pairs[padded[pairs + 2] != 0]
-            triples = triples[_is_in(runs, chunks.keys(langs[triples], *(padded[triples + k] for k in range(3))))]
-            goes_on = np.zeros((2, len(padded)), bool)
-            goes_on[0, pairs] = goes_on[1, triples] = True
-            columns, inside = [words[begins]], np.ones(len(begins), bool)
-            for k in range(1, size):
-                inside &= goes_on[0, begins] if k == 1 else goes_on[1, begins + k - 2]
+            at = np.flatnonzero((padded[:-2] != 0) & (padded[1:-1] != 0) & (padded[2:] != 0))
+            for screen, run in ((pairs, 2), (triples, 3)):
+                at = at[_is_in(screen, chunks.keys(langs[at], *(padded[at + k] for k in range(run))))]
+            goes_on = np.zeros(len(padded), bool)
+            goes_on[at] = True
+            begins = at[at < starts]
+            columns, inside = [padded[begins + k] for k in range(3)], np.ones(len(begins), bool)
+            for k in range(3, size):
+                inside &= goes_on[begins + k - 2]
                 columns.append(np.where(inside, padded[begins + k], 0))
-            yield from map(named, chunks.counted(langs[begins], columns))
-        yield from map(named, chunks.rest())
+            yield from map(chunks.named, chunks.counted(langs[begins], columns))
+        yield from map(chunks.named, chunks.rest())
 
     return count
 
@@ -230,26 +253,38 @@ def count_phrases(texts: DataFrame, min_count: int, longest: int = LONGEST) -> t
     words that occurs ``min_count`` times or more in its language, and ``(lang, n)``, the
     number of all words of each language. Overlapping occurrences all count."""
     share = texts.sparkSession.sparkContext.broadcast
-    often = F.sum("n").alias("n")
-    words = staged(texts.mapInArrow(_count_words, "lang string, key bigint, n bigint").groupBy("lang", "key").agg(often), "words")
-    single = _screen(words.where(F.col("n") >= min_count))
-
-    def frequent_runs(parts: np.ndarray, size: int) -> np.ndarray:
-        known = share(parts)
-        runs = texts.mapInArrow(_count_runs(lambda: known.value, size), "key bigint, n bigint").groupBy("key").agg(often)
-        return _screen(runs.where(F.col("n") >= min_count))
-
-    pairs = frequent_runs(single, 2)
-    screens = share((single, pairs | frequent_runs(pairs, 3)))
-    columns = _columns(longest)
-    schema = f"lang string, {', '.join(f'{name} string' for name in columns)}, n bigint"
-    windows = texts.mapInArrow(_count_windows(longest, lambda: screens.value), schema)
-    rolled = windows.rollup("lang", *columns).agg(F.grouping_id().alias("rolled"), F.sum("n").alias("f"))
-    phrase = F.array_compact(F.array(*columns))
-    # The sum over a prefix stands where just the words after it are rolled up.
-    whole = (F.size("words") > 0) & (F.col("rolled") == F.pow(F.lit(2), longest - F.size("words")) - 1)
-    frequent = rolled.where(F.col("f") >= min_count).select("lang", phrase.alias("words"), "rolled", "f").where(whole)
-    return staged(frequent.select("lang", "words", "f"), "phrases"), staged(words.groupBy("lang").agg(often), "totals")
+    key = F.pandas_udf(_keys_of, "bigint")
+    often, enough = F.sum("n").alias("n"), F.col("n") >= min_count
+    words = staged(texts.mapInArrow(_count_words, "lang string, w1 string, n bigint").groupBy("lang", "w1").agg(often), "words")
+    single = staged(words.where(enough).withColumn("key", key("lang", "w1")), "frequent-words")
+    keys = np.sort(single.select("key").toPandas()["key"].to_numpy(np.int64).view(np.uint64))
+    known = share(np.append(keys, np.uint64(2**64 - 1)))
+
+    @F.pandas_udf("bigint")
+    def place(keys: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(known.value, keys.to_numpy(np.int64).view(np.uint64)))
+
+    placed = single.withColumn("place", place("key"))
+    first = placed.select(F.col("place").alias("first"), "lang", "w1")
+    second = placed.select(F.col("place").alias("second"), F.col("w1").alias("w2"))
+    pairs = texts.mapInArrow(_count_pairs(lambda: known.value), "pair bigint, n bigint").groupBy("pair").agg(often).where(enough)
+    pairs = pairs.select(F.shiftright("pair", 32).alias("first"), F.col("pair").bitwiseAND(0xFFFFFFFF).alias("second"), "n")
+    pairs = staged(pairs.join(first, "first").join(second, "second").select("lang", "w1", "w2", "n"), "frequent-pairs")
+    found = [single.select("lang", F.array("w1").alias("words"), F.col("n").alias("f")), pairs.select("lang", F.array("w1", "w2"), "n")][:longest]
+
+    if longest > 2:
+        twos = share(_screen(pairs.select(key("lang", "w1", "w2").alias("key"))))
+        threes = texts.mapInArrow(_count_runs(lambda: twos.value, 3), "key bigint, n bigint").groupBy("key").agg(often)
+        screen = share(_screen(threes.where(enough)))
+        columns = _columns(longest)
+        schema = f"lang string, {', '.join(f'{name} string' for name in columns)}, n bigint"
+        windows = texts.mapInArrow(_count_windows(longest, lambda: (twos.value, screen.value)), schema)
+        rolled = windows.rollup("lang", *columns).agg(F.grouping_id().alias("rolled"), F.sum("n").alias("f"))
+        phrase = F.array_compact(F.array(*columns))
+        # The sum over a prefix stands where just the words after it are rolled up.
+        whole = (F.size("words") > 2) & (F.col("rolled") == F.pow(F.lit(2), longest - F.size("words")) - 1)
+        found.append(rolled.where(F.col("f") >= min_count).select("lang", phrase.alias("words"), "rolled", "f").where(whole).select("lang", "words", "f"))
+    return staged(reduce(DataFrame.union, found), "phrases"), staged(words.groupBy("lang").agg(often), "totals")
 
 
 def _joined(words: Column) -> Column:

@@ -102,3 +102,28 @@ def test_only_triples_of_frequent_pairs_are_counted():
     assert counts(everything, 2) == [2, 2, 2]
     assert counts(everything, 3) == [1, 2]
     assert counts(nothing, 2) == counts(nothing, 3) == []
+
+
+def test_windows_begin_with_frequent_triples():
+    batch = pa.RecordBatch.from_arrays([pa.array(["en", "en"]), pa.array(["a b c d", "b c d. a b"])], ["lang", "text"])
+    everything, nothing = np.full(8, 255, np.uint8), np.zeros(8, np.uint8)
+
+    def windows(triples):
+        return sorted(tuple(row.values()) for part in phrases._count_windows(4, lambda: (everything, triples))(iter([batch])) for row in part.to_pylist())
+
+    assert windows(nothing) == []
+    assert windows(everything) == [("en", "a", "b", "c", "d", 1), ("en", "b", "c", "d", None, 2)]
+
+
+def test_triples_of_a_task_are_added_up(monkeypatch):
+    monkeypatch.setattr(phrases, "_CHUNK", 10)
+    batch = pa.RecordBatch.from_arrays([pa.array(["en"] * 20), pa.array(["a b c d"] * 20)], ["lang", "text"])
+    counted = phrases._count_runs(lambda: np.full(8, 255, np.uint8), 3)(iter([batch]))
+    assert [n for part in counted for n in part["n"].to_pylist()] == [20, 20]
+
+
+def test_short_phrases_alone(spark, texts):
+    docs = spark.createDataFrame(texts, "n long, lang string, text string")
+    for longest in (2, 3):
+        got = sorted(tuple(row) for row in find_collocations(docs, min_count=5, longest=longest).collect())
+        assert got == plain_collocations([row[1:] for row in texts], 5, longest)
